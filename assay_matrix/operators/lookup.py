@@ -64,35 +64,35 @@ def candidate_cids(texts: DataFrame, synonyms: DataFrame, fallback: bool = True)
     return out
 
 
-def chosen_routes(candidates: DataFrame, records: DataFrame) -> DataFrame:
-    """The route each text resolves by: direct if its compounds have records, else prefixed.
+def routed_records(candidates: DataFrame, records: DataFrame) -> DataFrame:
+    """Records of every candidate compound, tagged with the text and route.
+
+    One join of the roster-sized candidates with the records (the records
+    are shuffled once, by ``cid``).
+    """
+    return candidates.select("list_id", "identifier", "route", "cid").join(records, "cid", "inner")
+
+
+def chosen_routes(routed: DataFrame) -> DataFrame:
+    """The route each text resolves by: direct if it found records, else prefixed.
 
     Returns ``list_id, identifier, route`` for texts that found records.
     """
-    with_records = candidates.join(records.select("cid"), "cid", "left_semi")
-    return with_records.groupBy("list_id", "identifier").agg(
+    return routed.groupBy("list_id", "identifier").agg(
         # "direct" sorts before "prefixed", so the minimum prefers it.
         F.min("route").alias("route")
     )
 
 
-def resolved_cids(candidates: DataFrame, records: DataFrame) -> DataFrame:
-    """``list_id, identifier, cid`` of the route each text took (all its compounds)."""
-    routes = chosen_routes(candidates, records)
-    return candidates.join(routes, ["list_id", "identifier", "route"], "inner").select(
-        "list_id", "identifier", "route", "cid"
-    ).distinct()
-
-
-def pooled_records(resolved: DataFrame, records: DataFrame) -> DataFrame:
-    """Records of every resolved compound, keyed by the text it was found under."""
-    return resolved.select("list_id", "identifier", "cid").join(records, "cid", "inner")
+def pooled_records(routed: DataFrame, routes: DataFrame) -> DataFrame:
+    """Records found under each text by its chosen route (compounds pool)."""
+    return routed.join(routes, ["list_id", "identifier", "route"], "left_semi")
 
 
 def lookup_records(texts: DataFrame, synonyms: DataFrame, records: DataFrame, fallback: bool = True) -> DataFrame:
     """Records found for each distinct text (direct route, else the CAS- retry)."""
-    cands = candidate_cids(texts, synonyms, fallback=fallback)
-    return pooled_records(resolved_cids(cands, records), records)
+    routed = routed_records(candidate_cids(texts, synonyms, fallback=fallback), records)
+    return pooled_records(routed, chosen_routes(routed))
 
 
 def skipped_entries(clean: DataFrame, found_texts: DataFrame) -> DataFrame:

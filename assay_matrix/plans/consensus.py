@@ -27,12 +27,12 @@ TEXT_KEY = ("list_id", "identifier")
 @dataclass
 class ConsensusLookup:
     clean: DataFrame  # every clean entry: list_id, pos, identifier, id_type
-    resolved: DataFrame  # list_id, identifier, route, cid of the route taken
+    routes: DataFrame  # list_id, identifier, route taken (texts that found records)
     pooled: DataFrame  # records found, keyed by list_id and identifier
 
     @property
     def found_texts(self) -> DataFrame:
-        return self.resolved.select(*TEXT_KEY).distinct()
+        return self.routes.select(*TEXT_KEY)
 
     @property
     def found_entries(self) -> DataFrame:
@@ -47,9 +47,9 @@ def consensus_lookup(entries: DataFrame, syn: DataFrame, recs: DataFrame) -> Con
     clean = roster.clean_roster(entries)
     texts = roster.distinct_texts(clean)
     recs = recs.filter(F.col("cid").isNotNull())
-    cands = lookup.candidate_cids(texts, syn)
-    resolved = lookup.resolved_cids(cands, recs)
-    return ConsensusLookup(clean, resolved, lookup.pooled_records(resolved, recs))
+    routed = lookup.routed_records(lookup.candidate_cids(texts, syn), recs)
+    routes = lookup.chosen_routes(routed)
+    return ConsensusLookup(clean, routes, lookup.pooled_records(routed, routes))
 
 
 def consensus_cells_of(found: ConsensusLookup, ordered: bool = False) -> DataFrame:

@@ -23,10 +23,8 @@ def lookup_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Records found for each distinct text of name, InChIKey and SMILES lists (no retry)."""
     clean = roster.clean_roster(roster_entries(spark, folder)).filter(F.col("id_type").isin(*roster.SYNONYM_TYPES))
     texts = roster.distinct_texts(clean)
-    cands = lookup.candidate_cids(texts, synonyms(spark, folder), fallback=False).select(
-        "list_id", "identifier", "cid"
-    ).distinct()
-    return lookup.pooled_records(cands, keyed(records(spark, folder))).select(
+    cands = lookup.candidate_cids(texts, synonyms(spark, folder), fallback=False)
+    return lookup.routed_records(cands, keyed(records(spark, folder))).select(
         "list_id", "identifier", "cid", "aid", "sid", "outcome", "batch_id", "line_no"
     )
 
