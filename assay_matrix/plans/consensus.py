@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from assay_matrix.operators import counts, lookup, matrix, replicates, roster
 from assay_matrix.plans.records import MIN_ACTIVES
+from assay_matrix.session import checkpoint_root
 from assay_matrix.sources.tables import records, roster_entries, synonyms
 
 ROW_COLUMNS = ("list_id", "pos", "identifier", "aid", "value")
@@ -43,11 +44,25 @@ class ConsensusLookup:
         return lookup.skipped_entries(self.clean, self.found_texts)
 
 
-def consensus_lookup(entries: DataFrame, syn: DataFrame, recs: DataFrame) -> ConsensusLookup:
+# Record columns the consensus jobs read downstream of the lookup.
+POOLED_COLUMNS = ("cid", "aid", "sid", "outcome", "batch_id", "line_no")
+
+
+def consensus_lookup(entries: DataFrame, syn: DataFrame, recs: DataFrame, materialize: bool = True) -> ConsensusLookup:
+    """Look every roster text up once.
+
+    The records found (roster-sized, a small slice of the dump) feed the
+    route choice, the cells and the found entries; with ``materialize`` they
+    are checkpointed to the shared checkpoint folder so the dump is scanned
+    and shuffled once however many branches read them.
+    """
     clean = roster.clean_roster(entries)
     texts = roster.distinct_texts(clean)
-    recs = recs.filter(F.col("cid").isNotNull())
+    recs = recs.filter(F.col("cid").isNotNull()).select(*POOLED_COLUMNS)
     routed = lookup.routed_records(lookup.candidate_cids(texts, syn), recs)
+    if materialize:
+        checkpoint_root(entries.sparkSession)
+        routed = routed.checkpoint(eager=True)
     routes = lookup.chosen_routes(routed)
     return ConsensusLookup(clean, routes, lookup.pooled_records(routed, routes))
 
