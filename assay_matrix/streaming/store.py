@@ -50,20 +50,18 @@ class EpochTable:
         df.write.mode("errorifexists").parquet(out)
 
     def history(self, max_epoch: int | None = None) -> DataFrame:
-        """Every committed row with its ``_epoch``."""
+        """Every committed row with its ``_epoch`` (one scan over all committed runs)."""
         runs = {e: p for e, p in self.committed().items() if max_epoch is None or e <= max_epoch}
         if not runs:
             return self.spark.createDataFrame([], f"{self.schema}, _epoch long")
-        parts = [self.spark.read.schema(self.schema).parquet(p).withColumn("_epoch", F.lit(e).cast("long")) for e, p in sorted(runs.items())]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        df = self.spark.read.schema(self.schema).parquet(*[runs[e] for e in sorted(runs)])
+        epoch = F.regexp_extract(F.col("_metadata.file_path"), r"/epoch=([0-9]+)/run=", 1).cast("long")
+        return df.select("*", epoch.alias("_epoch"))
 
     def current(self, max_epoch: int | None = None) -> DataFrame:
         """Per key, the row of the highest committed epoch (up to ``max_epoch``)."""
         h = self.history(max_epoch)
-        values = [c for c in h.columns if c not in self.keys and c != "_epoch"]
+        values = [c for c in self.spark.createDataFrame([], self.schema).columns if c not in self.keys]
         latest = h.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
