@@ -86,11 +86,23 @@ def rule_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     return cells.filter(F.col("consensus") != F.col("bulk"))
 
 
+def dump_kept_assays(coded: DataFrame, min_actives: int) -> DataFrame:
+    """Assays with at least ``min_actives`` compounds that have an active record.
+
+    Counted from the active records alone (distinct compound and assay, then
+    per assay), a much smaller shuffle than the full cells.
+    """
+    if min_actives <= 0:
+        return coded.select("aid").distinct()
+    active = coded.filter(F.col("inclusive_code") == 1).select("cid", "aid").distinct()
+    return active.groupBy("aid").agg(F.count(F.lit(1)).alias("n_active")).filter(F.col("n_active") >= min_actives)
+
+
 def dump_kept_cells(spark: SparkSession, folder: str, min_actives: int = MIN_ACTIVES, how="max") -> DataFrame:
     """Bulk cells of assays with at least ``min_actives`` active compounds dump-wide."""
-    cells = replicates.merge_replicates(coded_records(spark, folder), how)
-    kept = counts.kept_assays(counts.count_any_actives(cells), min_actives)
-    return matrix.filter_min_actives(cells, kept)
+    coded = coded_records(spark, folder)
+    cells = replicates.merge_replicates(coded, how)
+    return matrix.filter_min_actives(cells, dump_kept_assays(coded, min_actives))
 
 
 def bulk_matrix_cells(spark: SparkSession, folder: str) -> DataFrame:
