@@ -16,18 +16,28 @@ from assay_matrix.functions.codes import strict_code
 from assay_matrix.functions.text import clean_text
 from assay_matrix.operators import counts, matrix, replicates, roster
 from assay_matrix.plans.records import MIN_ACTIVES
+from assay_matrix.session import checkpoint_root
 from assay_matrix.sources import responses as rs
 from assay_matrix.sources.tables import responses, roster_entries
 
 TEXT_KEY = ("list_id", "identifier")
 
 
-def classified(resp: DataFrame) -> DataFrame:
-    """Responses with their trimmed identifier, class and parsed records."""
+def classified(resp: DataFrame, materialize: bool = False) -> DataFrame:
+    """Responses with their trimmed identifier, class and parsed records.
+
+    Jobs that read the parsed responses in more than one branch pass
+    ``materialize`` so that bodies are parsed once and read back from the
+    shared checkpoint folder.
+    """
     parsed = rs.parse_responses(resp)
-    return resp.select(
+    out = resp.select(
         "request_id", "list_id", "attempt", "fetched_at", "status", clean_text("identifier").alias("identifier")
     ).join(parsed, "request_id", "inner")
+    if materialize:
+        checkpoint_root(resp.sparkSession)
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def response_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +105,7 @@ def _clean_entries(spark, folder):
 
 def list_records_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the counting ok response of every roster text, per list."""
-    cls = classified(responses(spark, folder))
+    cls = classified(responses(spark, folder), materialize=True)
     texts = _clean_entries(spark, folder).select(*TEXT_KEY).distinct()
     used = entry_outcomes(cls).filter(F.col("used_request").isNotNull()).join(texts, list(TEXT_KEY), "left_semi")
     recs = cls.select("request_id", F.explode("records").alias("r"))
@@ -118,7 +128,7 @@ def skipped_from_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def consensus_matrix_from_responses(spark: SparkSession, folder: str, min_actives: int = MIN_ACTIVES) -> DataFrame:
     """Consensus matrix of every roster built from the stored responses."""
-    cls = classified(responses(spark, folder))
+    cls = classified(responses(spark, folder), materialize=True)
     clean = _clean_entries(spark, folder)
     used = entry_outcomes(cls).filter(F.col("used_request").isNotNull()).join(
         clean.select(*TEXT_KEY).distinct(), list(TEXT_KEY), "left_semi"
