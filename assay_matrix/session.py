@@ -37,15 +37,21 @@ def build_session(master: str | None = None, app: str = "assay_matrix", conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh private one only if unset."""
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session (tests, a workstation) without that setting gets a
+    fresh private folder; on a cluster a machine-local folder would not be
+    visible to the other executors, so the setting is required there.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if d:
         return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
+    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         conf = tempfile.mkdtemp(prefix="assay-matrix-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", conf)
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
