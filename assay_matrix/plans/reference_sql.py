@@ -334,6 +334,44 @@ SELECT t.list_id, t.aid, f.identifier, p.label
 FROM tested t JOIN found f ON f.list_id = t.list_id
 LEFT JOIN pairs p ON p.list_id = t.list_id AND p.identifier = f.identifier AND p.aid = t.aid"""
 
+_CONSENSUS_LIST_CELLS = f"""cells AS (
+  SELECT list_id, identifier, aid, CASE WHEN min(s) = max(s) THEN min(s) ELSE 0 END AS value
+  FROM (SELECT list_id, identifier, aid, {_STRICT} AS s FROM pooled) GROUP BY ALL),
+kept AS (SELECT list_id, aid FROM cells GROUP BY ALL HAVING count(*) FILTER (WHERE value > 0) >= 10),
+fp AS (SELECT c.list_id, c.identifier, min(c.pos) AS first_pos FROM clean c
+       JOIN found f ON f.list_id = c.list_id AND f.identifier = c.identifier GROUP BY ALL),
+items AS (SELECT list_id, identifier, row_number() OVER (PARTITION BY list_id ORDER BY first_pos, identifier) AS no FROM fp),
+dense AS (
+  SELECT i.list_id, i.identifier, i.no, k.aid, CAST(coalesce(x.value, 0) AS DOUBLE) AS v
+  FROM items i JOIN kept k ON k.list_id = i.list_id
+  LEFT JOIN cells x ON x.list_id = i.list_id AND x.identifier = i.identifier AND x.aid = k.aid)"""
+
+# Euclidean distance of consensus profiles, directly as the root of summed squares.
+COMPOUND_DISTANCES_SQL = f"""
+WITH {_CLEAN}, {_LOOKUP}, {_CONSENSUS_LIST_CELLS},
+d AS (SELECT a.list_id, a.no AS ln, b.no AS rn, sum((a.v - b.v) * (a.v - b.v)) AS s
+      FROM dense a JOIN dense b ON a.list_id = b.list_id AND a.aid = b.aid AND a.no < b.no GROUP BY ALL)
+SELECT a.list_id, a.identifier AS "left", b.identifier AS "right", sqrt(coalesce(d.s, 0)) AS distance
+FROM items a JOIN items b ON a.list_id = b.list_id AND a.no < b.no
+LEFT JOIN d ON d.list_id = a.list_id AND d.ln = a.no AND d.rn = b.no"""
+
+ASSAY_DISTANCES_SQL = f"""
+WITH {_CLEAN}, {_LOOKUP}, {_CONSENSUS_LIST_CELLS}
+SELECT a.list_id, a.aid AS "left", b.aid AS "right", sqrt(sum((a.v - b.v) * (a.v - b.v))) AS distance
+FROM dense a JOIN dense b ON a.list_id = b.list_id AND a.no = b.no AND a.aid < b.aid
+GROUP BY ALL"""
+
+DUMP_ASSAY_DISTANCES_SQL = f"""
+WITH {_BULK_DUMP_CELLS},
+kept AS (SELECT aid FROM cells GROUP BY aid HAVING count(*) FILTER (WHERE a) >= 10),
+kc AS (SELECT cid, aid, value FROM cells WHERE aid IN (SELECT aid FROM kept)),
+pairs AS (SELECT k1.aid AS l, k2.aid AS r FROM kept k1 JOIN kept k2 ON k1.aid < k2.aid),
+x AS (SELECT p.l, p.r, c.cid,
+             sum(CASE WHEN c.aid = p.l THEN c.value ELSE 0 END) AS va,
+             sum(CASE WHEN c.aid = p.r THEN c.value ELSE 0 END) AS vb
+      FROM pairs p JOIN kc c ON c.aid = p.l OR c.aid = p.r GROUP BY ALL)
+SELECT l AS "left", r AS "right", sqrt(sum((va - vb) * (va - vb))) AS distance FROM x GROUP BY ALL"""
+
 # Queries answered by each statement above.
 REFERENCE_SQL = {
     "encoded_outcomes": ENCODED_OUTCOMES_SQL,
@@ -371,4 +409,7 @@ REFERENCE_SQL = {
     "consensus_matrix_as_written": CONSENSUS_MATRIX_AS_WRITTEN_SQL,
     "consensus_skipped": CONSENSUS_SKIPPED_SQL,
     "assay_major_profiles": ASSAY_MAJOR_PROFILES_SQL,
+    "compound_distances": COMPOUND_DISTANCES_SQL,
+    "assay_distances": ASSAY_DISTANCES_SQL,
+    "dump_assay_distances": DUMP_ASSAY_DISTANCES_SQL,
 }

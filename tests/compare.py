@@ -15,7 +15,8 @@ def duckdb_rows(folder: str, sql: str, columns: list[str]):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    rel = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})")
+    cols = ', '.join(f'"{c}"' for c in columns)
+    rel = con.execute(f"SELECT {cols} FROM ({sql})")
     return rel.fetchall()
 
 
