@@ -41,6 +41,25 @@ class EpochTable:
                 runs[epoch] = p
         return runs
 
+    def snapshots(self) -> set[int]:
+        """Epochs that hold the whole table (written by ``compact``)."""
+        fs, jvm = self._fs()
+        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/epoch=*/run=*/_SNAPSHOT"))
+        return {int(st.getPath().getParent().getParent().getName().split("=", 1)[1]) for st in found or []}
+
+    def compact(self) -> int:
+        """Write the current table as one new epoch marked as a snapshot.
+
+        Readers then start from the latest snapshot, so the cost of reading
+        no longer grows with the number of epochs written before it.
+        """
+        epoch = self.last_epoch() + 1
+        out = f"{self.path}/epoch={epoch}/run={uuid.uuid4().hex}"
+        self.current().write.mode("errorifexists").parquet(out)
+        fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(f"{out}/_SNAPSHOT")).close()
+        return epoch
+
     def last_epoch(self) -> int:
         c = self.committed()
         return max(c) if c else -1
@@ -52,6 +71,9 @@ class EpochTable:
     def history(self, max_epoch: int | None = None) -> DataFrame:
         """Every committed row with its ``_epoch`` (one scan over all committed runs)."""
         runs = {e: p for e, p in self.committed().items() if max_epoch is None or e <= max_epoch}
+        snaps = [e for e in self.snapshots() if e in runs]
+        if snaps:
+            runs = {e: p for e, p in runs.items() if e >= max(snaps)}
         if not runs:
             return self.spark.createDataFrame([], f"{self.schema}, _epoch long")
         df = self.spark.read.schema(self.schema).parquet(*[runs[e] for e in sorted(runs)])

@@ -69,3 +69,18 @@ def test_upsert_by_file_applies_each_file_once_in_any_order(spark, tmp_dir):
     assert got[(11, 100)][2:5] == (1.0, True, 1)
     assert got[(22, 100)][4] == 3
     assert sorted(r["batch_id"] for r in a.applied_files().collect()) == [1, 2, 3]
+
+
+def test_compaction_keeps_the_table(spark, tmp_dir):
+    from assay_matrix.streaming.store import EpochTable
+
+    t = EpochTable(spark, f"{tmp_dir}/t", ("k",), "k long, v double")
+    t.write_epoch(spark.createDataFrame([(1, 1.0), (2, 2.0)], "k long, v double"), 0)
+    t.write_epoch(spark.createDataFrame([(2, 5.0)], "k long, v double"), 1)
+    before = sorted(map(tuple, t.current().collect()))
+    e = t.compact()
+    assert e == 2 and t.snapshots() == {2}
+    assert sorted(map(tuple, t.current().collect())) == before == [(1, 1.0), (2, 5.0)]
+    t.write_epoch(spark.createDataFrame([(3, 3.0)], "k long, v double"), 3)
+    assert sorted(map(tuple, t.current().collect())) == [(1, 1.0), (2, 5.0), (3, 3.0)]
+    assert t.history().select("_epoch").distinct().count() == 2
