@@ -35,8 +35,13 @@ def with_codes(records: DataFrame, outcome: str = "outcome") -> DataFrame:
 
 
 def keyed(records: DataFrame) -> DataFrame:
-    """Records that belong to a compound (a null ``cid`` names none)."""
-    return records.filter(F.col("cid").isNotNull())
+    """Records that belong to a compound and an assay (a null ``cid`` names none).
+
+    Stating ``aid IS NOT NULL`` here, rather than leaving joins on ``aid`` to
+    infer it for one branch only, keeps the branches of a job that read the
+    same cells identical, so Spark shuffles the records for them once.
+    """
+    return records.filter(F.col("cid").isNotNull() & F.col("aid").isNotNull())
 
 
 def first_outcome(records: DataFrame, keys: Sequence[str] = ("cid",), order: Sequence[str] = RECORD_ORDER) -> DataFrame:

@@ -99,7 +99,12 @@ def dump_kept_assays(coded: DataFrame, min_actives: int) -> DataFrame:
 
 
 def dump_kept_cells(spark: SparkSession, folder: str, min_actives: int = MIN_ACTIVES, how="max") -> DataFrame:
-    """Bulk cells of assays with at least ``min_actives`` active compounds dump-wide."""
+    """Bulk cells of assays with at least ``min_actives`` active compounds dump-wide.
+
+    Catalyst moves the kept-assay semi-join below the cell aggregate, so only
+    records of kept assays are shuffled for the cells; the count side
+    shuffles only distinct active (compound, assay) pairs.
+    """
     coded = coded_records(spark, folder)
     cells = replicates.merge_replicates(coded, how)
     return matrix.filter_min_actives(cells, dump_kept_assays(coded, min_actives))
