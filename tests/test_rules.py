@@ -56,13 +56,13 @@ def test_conflicts_count_null_as_label(spark):
 
 def test_consensus_and_rule_as_written(spark):
     coded = replicates.with_codes(records_df(spark))
-    a3 = vectors(replicates.resolve_consensus(coded))
-    assert a3 == {11: [0, 0, 0, 0], 22: [1, 0, 0, 0], 33: [-1, 0, 0, 0], 44: [0, 0, 0, -1]}
-    w2 = vectors(replicates.resolve_consensus_as_written(coded))
+    agreeing = vectors(replicates.resolve_consensus(coded))
+    assert agreeing == {11: [0, 0, 0, 0], 22: [1, 0, 0, 0], 33: [-1, 0, 0, 0], 44: [0, 0, 0, -1]}
+    as_written = vectors(replicates.resolve_consensus_as_written(coded))
     # Compound 11's later records both say Inactive, so only assay 100 is checked.
-    assert w2 == {11: [0, 1, 0, 0], 22: [1, 0, 0, 0], 33: [-1, 0, 0, 0], 44: [0, 0, 0, -1]}
-    c3 = as_map(counts.count_resolved_actives(replicates.resolve_consensus(coded)), "aid", "n_active")
-    assert c3 == {100: 1, 200: 0, 300: 0, 400: 0}
+    assert as_written == {11: [0, 1, 0, 0], 22: [1, 0, 0, 0], 33: [-1, 0, 0, 0], 44: [0, 0, 0, -1]}
+    positive = as_map(counts.count_resolved_actives(replicates.resolve_consensus(coded)), "aid", "n_active")
+    assert positive == {100: 1, 200: 0, 300: 0, 400: 0}
 
 
 def test_first_label_rule_with_strict_codes(spark):
