@@ -84,3 +84,25 @@ def test_compaction_keeps_the_table(spark, tmp_dir):
     t.write_epoch(spark.createDataFrame([(3, 3.0)], "k long, v double"), 3)
     assert sorted(map(tuple, t.current().collect())) == [(1, 1.0), (2, 5.0), (3, 3.0)]
     assert t.history().select("_epoch").distinct().count() == 2
+
+
+def test_response_stream_quarantines_and_keeps_latest(spark, tmp_dir):
+    from assay_matrix.streaming.responses import RESPONSE_SCHEMA, run_response_status
+
+    # Invented responses: a retry after a transport failure, a ragged body, a not-found.
+    rows = [
+        (1, 1, " 11 ", "cid", 1, None, None, T0),
+        (2, 1, "11", "cid", 1, 200, "AID,CID,Bioactivity Outcome\n5,11,Active\n", T0 + dt.timedelta(hours=1)),
+        (3, 1, "12", "cid", 1, 200, "AID,Bioactivity Outcome\n5,Active,extra\n", T0 + dt.timedelta(hours=2)),
+        (4, 2, "x", "name", 1, 404, "Status: 404\n", T0 + dt.timedelta(hours=3)),
+    ]
+    df = spark.createDataFrame(rows, RESPONSE_SCHEMA)
+    src = f"{tmp_dir}/resp"
+    df.filter("request_id <= 2").coalesce(1).write.parquet(f"{src}/a")
+    df.filter("request_id > 2").coalesce(1).write.parquet(f"{src}/b")
+    t = run_response_status(spark, f"{src}/*", f"{tmp_dir}/eff", f"{tmp_dir}/quarantine", f"{tmp_dir}/ck", 1)
+    got = {(r["list_id"], r["identifier"], r["attempt"]): (r["request_id"], r["class"]) for r in t.current().collect()}
+    assert got == {(1, "11", 1): (2, "ok"), (1, "12", 1): (3, "malformed"), (2, "x", 1): (4, "not_found")}
+    q = spark.read.parquet(f"{tmp_dir}/quarantine").collect()
+    assert [(r["request_id"], r["identifier"]) for r in q] == [(3, "12")]
+    assert "fields" in q[0]["detail"]
