@@ -200,6 +200,8 @@ def repeated_strings(numbered: DataFrame) -> DataFrame:
     ``numbered`` has ``text`` and a unique ``place`` giving the documents' order.
     """
     stretches = numbered.mapInArrow(_first_buckets, "bucket long, content long, place long, begin int, n int, inner int")
+    # One shuffle serves both windows.
+    stretches = stretches.repartition("bucket")
     content = Window.partitionBy("bucket", "content").orderBy("place", "begin")
     nth = stretches.withColumn("nth", F.row_number().over(content))
     contents = F.sum((F.col("nth") == 1).cast("int")).over(Window.partitionBy("bucket"))
