@@ -112,7 +112,7 @@ def fit_quality(labelled: DataFrame, most_labels: int = MOST_LABELS) -> QualityM
     if rows.count() > most_labels:
         rows = rows.orderBy("order").limit(most_labels)
     # A few numbers a row from here on; a fixed number of tasks bounds the sums.
-    rows = stored(rows.select("label", "order", statistics("text").alias("x")).repartition(16, "order"))
+    rows = stored(rows.select("label", "order", statistics("text").alias("x")).repartition(16))
     moments = rows.select(F.posexplode("x")).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).orderBy("pos").collect()
     if not moments:
         none = np.zeros(N_STATISTICS)
