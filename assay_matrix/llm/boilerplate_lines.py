@@ -8,7 +8,7 @@ limit are counted exactly, so that no error of a sketch decides.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay_matrix.llm.documents import documents, stored
@@ -19,7 +19,9 @@ SITES = 10
 SKETCH_BITS = 12
 MARGIN = 0.1
 
-_LINES = F.split(F.coalesce("text", F.lit("")), "\n")
+
+def _lines() -> Column:
+    return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
 def shared_lines(docs: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
@@ -32,8 +34,8 @@ def shared_lines(docs: DataFrame, site: str = "source", sites: int = SITES) -> D
     return wide.filter(F.col("spread") > sites * (1 + MARGIN)).select("line").unionByName(counted.select("line"))
 
 
-def _hashed_lines(docs: DataFrame, column) -> DataFrame:
-    return docs.select(column, F.explode(F.array_distinct(_LINES)).alias("line")).filter("trim(line) <> ''").withColumn("line", F.xxhash64("line"))
+def _hashed_lines(docs: DataFrame, column: Column) -> DataFrame:
+    return docs.select(column, F.explode(F.array_distinct(_lines())).alias("line")).filter("trim(line) <> ''").withColumn("line", F.xxhash64("line"))
 
 
 def drop_shared_lines(docs: DataFrame, site: str = "source", sites: int = SITES) -> DataFrame:
@@ -44,14 +46,16 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", sites: int = SITES)
     other. An absent text becomes an empty one.
     """
     shared = stored(shared_lines(docs, site, sites))
-    found = _hashed_lines(docs, F.col("doc_id").alias("_id")).join(shared, "line").groupBy("_id").agg(F.collect_set("line").alias("_shared"))
-    rows = docs.drop("n_lines", "n_removed").join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    kept = F.filter(_LINES, lambda line: ~F.array_contains("_shared", F.xxhash64(line)) | (F.trim(line) == ""))
+    found = _hashed_lines(docs, F.col("doc_id").alias("id")).join(shared, "line").groupBy("id").agg(F.collect_set("line").alias("shared"))
+    # The columns travel as one, so that none can clash with those used here.
+    rows = docs.drop("n_lines", "n_removed").select(F.struct("*").alias("row"), _lines().alias("lines"))
+    gone = F.coalesce("shared", F.array().cast("array<bigint>"))
+    kept = F.filter("lines", lambda line: ~F.array_contains(gone, F.xxhash64(line)) | (F.trim(line) == ""))
     return (
-        rows.withColumn("n_lines", F.size(_LINES))
-        .withColumn("text", F.when(F.col("_shared").isNull(), F.coalesce("text", F.lit(""))).otherwise(F.array_join(kept, "\n")))
-        .withColumn("n_removed", F.when(F.col("_shared").isNull(), 0).otherwise(F.col("n_lines") - F.size(_LINES)))
-        .drop("_id", "_shared")
+        rows.join(found, F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+        .select("row", "lines", F.when(F.col("shared").isNull(), F.col("lines")).otherwise(kept).alias("kept"))
+        .withColumn("row", F.col("row").withField("text", F.array_join("kept", "\n")))
+        .select("row.*", F.size("lines").alias("n_lines"), (F.size("lines") - F.size("kept")).alias("n_removed"))
     )
 
 

@@ -40,7 +40,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """
     bare = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^?#]*)", 1))
     address = F.regexp_replace(bare, r"^([^/:]*):[0-9]*", "$1")
-    rows = captures.drop("blocked", "entry").withColumn("host", F.regexp_extract(address, r"^([^/]*)", 1)).withColumn("_address", address)
+    # The columns travel as one, so that none can clash with those used here.
+    whole = captures.drop("host", "blocked", "entry").select(F.struct("*").alias("capture"), address.alias("address"))
+    rows = whole.withColumn("host", F.regexp_extract("address", r"^([^/]*)", 1))
 
     periods = listing_periods(changes)
     period = F.struct(F.length("entry").alias("length"), "entry", "since", "until")
@@ -50,17 +52,16 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     of_host = (
         rows.select("host").filter("host <> ''").distinct()
         .select("host", F.explode(endings).alias("entry"))
-        .join(periods, "entry").groupBy("host").agg(F.collect_list(period).alias("_by_host"))
+        .join(periods, "entry").groupBy("host").agg(F.collect_list(period).alias("by_host"))
     )
-    of_page = periods.filter("contains(entry, '/')").groupBy("entry").agg(F.collect_list(period).alias("_by_page")).withColumnRenamed("entry", "_address")
+    of_page = periods.filter("contains(entry, '/')").groupBy("entry").agg(F.collect_list(period).alias("by_page")).withColumnRenamed("entry", "address")
 
     def in_force(rule):
-        return (rule["since"] <= F.col("fetched_at")) & (rule["until"].isNull() | (F.col("fetched_at") < rule["until"]))
+        return (rule["since"] <= F.col("capture.fetched_at")) & (rule["until"].isNull() | (F.col("capture.fetched_at") < rule["until"]))
 
-    rules = F.concat(*(F.coalesce(c, F.array().cast("array<struct<length:int,entry:string,since:timestamp,until:timestamp>>")) for c in ("_by_host", "_by_page")))
+    rules = F.concat(*(F.coalesce(c, F.array().cast("array<struct<length:int,entry:string,since:timestamp,until:timestamp>>")) for c in ("by_host", "by_page")))
     return (
-        rows.join(of_host, "host", "left").join(of_page, "_address", "left")
+        rows.join(of_host, "host", "left").join(of_page, "address", "left")
         .withColumn("entry", F.array_max(F.filter(rules, in_force))["entry"])
-        .withColumn("blocked", F.col("entry").isNotNull())
-        .drop("_address", "_by_host", "_by_page")
+        .select("capture.*", "host", F.col("entry").isNotNull().alias("blocked"), "entry")
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay_matrix.llm.documents import documents, stored
@@ -21,7 +21,9 @@ from assay_matrix.llm.documents import documents, stored
 # A digest held by more than one in COUNTERS + 1 rows is surely found.
 COUNTERS = 1000
 
-DIGEST = F.sha2(F.coalesce("text", F.lit("")), 256)
+
+def _digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
 
 
 def _reduce(counts: pd.Series, counters: int) -> pd.Series:
@@ -63,7 +65,7 @@ def mark_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     row with the largest ``doc_id`` stays (an absent id is the smallest); of
     several rows with that id, one. An empty table gives an empty result.
     """
-    digests = stored(docs.select("doc_id", DIGEST.alias("digest")))
+    digests = stored(docs.select("doc_id", _digest()))
     frequent = stored(frequent_digests(digests, counters))
     known = digests.join(F.broadcast(frequent), "digest", "left")
     loses = F.col("group_size").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("keep_id"))
@@ -85,9 +87,9 @@ def drop_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
     Which row stays follows ``mark_copies``.
     """
-    digests = stored(docs.select("doc_id", DIGEST.alias("digest")))
+    digests = stored(docs.select("doc_id", _digest()))
     frequent = stored(frequent_digests(digests, counters))
-    row = docs.select(F.struct("*").alias("row"), "doc_id", DIGEST.alias("digest"))
+    row = docs.select(F.struct("*").alias("row"), "doc_id", _digest())
     known = row.join(F.broadcast(frequent), "digest", "left")
     group = Window.partitionBy("digest").orderBy(F.desc_nulls_last("doc_id"))
     return (

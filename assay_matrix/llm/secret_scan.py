@@ -47,7 +47,8 @@ ALLOWED = (
     r"(?i:.*(example|placeholder|changeme|xxxxxx|000000|123456).*)",
 )
 
-_WEIGHT = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
+# A character enters before the oldest one leaves, so a count can exceed the window by one.
+_WEIGHT = [0.0, *(n * log2(n) for n in range(1, WINDOW + 2))]
 
 
 def random_stretches(text: str, least: float) -> Iterator[tuple[int, int]]:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from assay_matrix.llm.documents import documents
 
@@ -61,9 +62,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
         slots = pa.array(np.arange(len(rows)) + rows["begin"][0].as_py())
         return pa.table([rows["row"].take(order), rows["shard"], slots], ["row", "shard", "slot"])
 
-    kind = scattered.schema["row"].dataType.simpleString()
+    schema = StructType([scattered.schema["row"], StructField("shard", IntegerType()), StructField("slot", LongType())])
     placed = scattered.join(begins, ["shard", "bucket"]).select("*", F.xxhash64("row.doc_id").alias("order"), F.xxhash64("row.text").alias("tie"))
-    return placed.groupBy("shard", "bucket").applyInArrow(shuffle, f"row {kind}, shard int, slot long").select("row.*", "shard", "slot")
+    return placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema).select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, **settings) -> None:
