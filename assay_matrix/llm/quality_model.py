@@ -101,18 +101,23 @@ def _isotonic(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.concatenate([np.full(int(k), s / n) for s, n, k in pools])
 
 
+def with_statistics(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns, the ``statistics`` of ``text``, and its hash as ``order``."""
+    statistics = arrow_udf(lambda t: pa.array(list(text_statistics(t)), pa.list_(pa.float64())), "array<double>")
+    return docs.select(*columns, statistics("text").alias("statistics"), F.xxhash64("text").alias("order"))
+
+
 def fit_quality(labelled: DataFrame, most_labels: int = MOST_LABELS) -> QualityModel:
-    """Fit to ``text`` and ``label`` (0 or 1); rows without a label are left out.
+    """Fit to ``statistics``, ``order`` and ``label`` (0 or 1); rows without a label are left out.
 
-    A quarter of the rows, chosen by a hash of the text, calibrates the model
-    and has no part in the fit. Without any label every score is one half.
+    A quarter of the rows, chosen by ``order``, calibrates the model and has
+    no part in the fit. Without any label every score is one half.
     """
-    statistics = arrow_udf(lambda t: pa.array(list(text_statistics(t)), pa.list_(pa.float64())), "array<double>")
-    rows = labelled.filter("label is not null").select("text", F.col("label").cast("double").alias("label"), F.xxhash64("text").alias("order"))
+    rows = stored(labelled.filter("label is not null").select(F.col("label").cast("double").alias("label"), "order", F.col("statistics").alias("x")))
     if rows.count() > most_labels:
         rows = rows.orderBy("order").limit(most_labels)
-    # A few numbers a row from here on; a fixed number of tasks bounds the sums.
-    rows = stored(rows.select("label", "order", statistics("text").alias("x")).repartition(16))
+    # A few numbers a row; a fixed number of tasks bounds the sums.
+    rows = stored(rows.repartition(16))
     moments = rows.select(F.posexplode("x")).groupBy("pos").agg(F.avg("col"), F.stddev_pop("col")).orderBy("pos").collect()
     if not moments:
         none = np.zeros(N_STATISTICS)
@@ -151,22 +156,24 @@ def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def stored_quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
+def _fitted(spark: SparkSession, folder: str, statistics: DataFrame) -> QualityModel:
     """Fit to the labelled documents, without the fifth that is kept for evaluation."""
-    labels = read_table(spark, folder, "labels").filter(~_held_out())
-    return fit_quality(docs.select("doc_id", "text").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id"))
+    labels = read_table(spark, folder, "labels").filter(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    # Only numbers meet the labels; the texts stay where they are.
+    return fit_quality(statistics.join(labels, "doc_id"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored document's quality score, and whether it was kept for evaluation."""
-    docs = documents(spark, folder)
-    score = quality_score(stored_quality_model(spark, folder, docs))
-    return docs.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
+    statistics = stored(with_statistics(documents(spark, folder), "doc_id"))
+    model = _fitted(spark, folder, statistics)
+    score = arrow_udf(lambda x: pa.array(model.score(np.array(x.to_pylist()).reshape(len(x), N_STATISTICS))), "double")("statistics")
+    return statistics.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int")
     )
 
 
 def drop_low_quality(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
     """``docs`` without those scored below the threshold, all columns as they were."""
-    score = quality_score(stored_quality_model(spark, folder, docs))
-    return docs.filter(score >= THRESHOLD)
+    model = _fitted(spark, folder, with_statistics(docs, "doc_id"))
+    return docs.filter(quality_score(model) >= THRESHOLD)

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from assay_matrix.llm.quality_model import _isotonic, fit_quality, quality_score, quality_scores
+from assay_matrix.llm.quality_model import _isotonic, fit_quality, quality_score, quality_scores, with_statistics
 
 from .samples import empty_docs, made_up_text, odd_docs, odd_rows
 
@@ -23,7 +23,7 @@ def test_odd_rows_and_few_labels(spark):
     rows = [(made_up_text(rng, 40), 1) for _ in range(60)] + [("$$$ " * 40, 0), (None, None), ("", 0)] * 20
     docs = odd_docs(spark)
     for labelled in (rows, rows[:3], []):
-        model = fit_quality(spark.createDataFrame(labelled, "text string, label int"))
+        model = fit_quality(with_statistics(spark.createDataFrame(labelled, "text string, label int"), "label"))
         scores = docs.select(quality_score(model).alias("s")).collect()
         assert len(scores) == len(odd_rows()) and all(0 <= r.s <= 1 for r in scores)
         assert empty_docs(spark).select(quality_score(model)).collect() == []
