@@ -14,11 +14,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of assay columns a wide matrix may have; the same bound
-# Spark applies to pivot values it discovers itself. Beyond it, use the long
-# form.
-MAX_WIDE_COLUMNS = 10000
-
 
 def parse_aid_list(aids: Iterable) -> list[int]:
     """User assay list to integers: text entries are trimmed and read as integers."""
@@ -36,7 +31,7 @@ def parse_aid_list(aids: Iterable) -> list[int]:
 def restrict_assays(records: DataFrame, aids=None) -> DataFrame:
     """Keep records of the listed assays, all columns unchanged.
 
-    ``aids`` is ``None`` or an empty list (keep everything), a Python list of
+    ``aids`` is ``None`` or empty, as a list or table (keep everything), a Python list of
     ids or id texts (an ``IN`` filter that reaches the Parquet scan), or a
     DataFrame with one column of ids or id texts (a left-semi join; the list
     side is tiny next to the records and is broadcast when its size allows).
@@ -50,6 +45,8 @@ def restrict_assays(records: DataFrame, aids=None) -> DataFrame:
             .filter(F.col("aid").isNotNull())
             .distinct()
         )
+        if wanted.isEmpty():
+            return records
         return records.join(wanted, "aid", "left_semi")
     ids = parse_aid_list(aids)
     if not ids:
@@ -101,21 +98,13 @@ def dense_rows(
     )
 
 
-def check_wide(aids: list) -> list:
-    if len(aids) > MAX_WIDE_COLUMNS:
-        raise ValueError(
-            f"{len(aids)} assays exceed the wide-matrix limit of {MAX_WIDE_COLUMNS}; use the long form"
-        )
-    return aids
-
-
 def pivot_matrix(cells: DataFrame, row_key: Sequence[str], aids: list) -> DataFrame:
     """Long cells to wide: a row per row key, a column per assay id, gaps 0.
 
     ``aids`` fixes the columns (ascending ids), so Spark need not discover
-    them with an extra pass; it is bounded by ``MAX_WIDE_COLUMNS``.
+    them with an extra pass.
     """
-    aids = check_wide(sorted(aids))
+    aids = sorted(aids)
     wide = cells.groupBy(*row_key).pivot("aid", aids).agg(F.first("value"))
     names = [str(a) for a in aids]
     return wide.na.fill(0.0, subset=names) if names else wide

@@ -1,84 +1,93 @@
 """Assay metadata from the summary documents (XML).
 
-Documents are parsed on the JVM. Malformed documents are set aside first
-with ``from_xml``'s corrupt-record column, because ``xpath`` fails the job
-on them. Element steps match by local name, so a default namespace or a
-prefix makes no difference; names are case-sensitive. An element's text is
-the text before its first child, with entities decoded; elements without
-such text are left out, white space-only text is kept unchanged.
+Each document is parsed once, in Arrow batches, for all properties a job
+asks for. A document that the parser rejects, anywhere from its first
+character to its last, is malformed and is only reported. Element steps match
+by local name, so a default namespace or a prefix makes no difference; names
+are case-sensitive. An element's text is the text before its first child,
+with entities and CDATA decoded and comments left out; elements without such
+text are left out, white space-only text is kept unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+from xml.etree import ElementTree
 
-_PROBE_SCHEMA = "AID STRING, _corrupt_record STRING"
-_PROBE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 MISSING = "missing"
 MALFORMED = "malformed"
 
 
-def _is_malformed(xml: Column) -> Column:
-    return F.from_xml(xml, _PROBE_SCHEMA, _PROBE_OPTIONS).getField("_corrupt_record").isNotNull()
+def document_texts(xml: str | None, props: Iterable[str]) -> tuple[str | None, list[list[str]]]:
+    """The problem of a document, if any, and the texts of each property below ``AssaySummary``."""
+    if xml is None:
+        return MISSING, []
+    try:
+        root = ElementTree.fromstring(xml)
+    except (ElementTree.ParseError, ValueError):
+        return MALFORMED, []
+    found = []
+    for prop in props:
+        level = [root]
+        for step in ["AssaySummary", *filter(None, prop.split("/"))]:
+            level = [child for element in level for child in element if child.tag.rpartition("}")[2] == step]
+        found.append([element.text for element in level if element.text])
+    return None, found
 
 
-def doc_problems(docs: DataFrame) -> DataFrame:
-    """``aid, problem`` for documents that are null or not well-formed XML."""
-    return docs.select(
-        "aid",
-        F.when(F.col("xml").isNull(), F.lit(MISSING)).when(_is_malformed(F.col("xml")), F.lit(MALFORMED)).alias("problem"),
-    ).filter(F.col("problem").isNotNull())
+def parsed(docs: DataFrame, props: Iterable[str] = ()) -> DataFrame:
+    """``aid, problem, texts``: for each document its problem or null, and an array per property."""
+    props = list(props)
 
+    def parse(column: pa.Array) -> pa.Array:
+        rows = [document_texts(value.as_py(), props) for value in column]
+        texts = pa.array([t for _, t in rows], pa.list_(pa.list_(pa.string())))
+        return pa.StructArray.from_arrays([pa.array([p for p, _ in rows], pa.string()), texts], ["problem", "texts"])
 
-def well_formed(docs: DataFrame) -> DataFrame:
-    """Documents safe to query with ``xpath``."""
-    return docs.filter(F.col("xml").isNotNull() & ~_is_malformed(F.col("xml")))
+    result = arrow_udf(parse, "struct<problem:string,texts:array<array<string>>>")
+    return docs.select("aid", result("xml").alias("_d")).select("aid", "_d.problem", "_d.texts")
 
 
-def property_path(prop: str) -> str:
-    """XPath of the texts of ``AssaySummary/<prop>`` below the document root.
+def doc_problems(docs: DataFrame) -> DataFrame:
+    """``aid, problem`` for documents that are null or not well-formed XML."""
+    return parsed(docs).filter("problem is not null").select("aid", "problem")
 
-    ``prop`` may be nested (``Target/Name``). Steps match local names.
-    """
-    steps = [s for s in prop.split("/") if s]
-    for s in steps:
-        if "'" in s:
-            raise ValueError(f"invalid property name {prop!r}")
-    path = "/*/*[local-name()='AssaySummary']"
-    for s in steps:
-        path += f"/*[local-name()='{s}']"
-    return path + "/node()[1][self::text()]"
 
+def assay_property(docs: DataFrame, props) -> DataFrame:
+    """``aid, property, texts`` for each well-formed document and property."""
+    names = F.array(*(F.lit(p) for p in props))
+    rows = parsed(docs, props).filter("problem is null").select("aid", F.posexplode("texts").alias("_n", "texts"))
+    return rows.select("aid", F.get(names, F.col("_n")).alias("property"), "texts")
 
-def texts(xml: Column, prop: str) -> Column:
-    """All texts of a property, in document order (an array, empty if none)."""
-    return F.coalesce(F.xpath(xml, F.lit(property_path(prop))), F.array().cast("array<string>"))
 
+def first_texts(docs: DataFrame, **props: str) -> DataFrame:
+    """``aid`` and, for each name given, the first text of its property or null."""
+    rows = parsed(docs, props.values()).filter("problem is null")
+    return rows.select("aid", *(F.get(F.get("texts", F.lit(n)), F.lit(0)).alias(name) for n, name in enumerate(props)))
 
-def first_text(xml: Column, prop: str) -> Column:
-    """The first non-empty text of a property, or null."""
-    return F.get(F.xpath(xml, F.lit(property_path(prop))), 0)
 
+def catalog(docs: DataFrame) -> DataFrame:
+    """One row of metadata per well-formed document."""
+    props = ("SourceName", "Name", "Description", "Protocol", "Target/Name", "Target/Accession", "Method")
 
-def assay_property(docs: DataFrame, props) -> DataFrame:
-    """``aid, property, texts`` for each well-formed document and property."""
-    ok = well_formed(docs)
-    rows = [F.struct(F.lit(p).alias("property"), texts(F.col("xml"), p).alias("texts")) for p in props]
-    return ok.select("aid", F.explode(F.array(*rows)).alias("_p")).select("aid", "_p.property", "_p.texts")
+    def every(n):
+        return F.get("texts", F.lit(n))
 
+    def first(n):
+        return F.get(every(n), F.lit(0))
 
-def catalog(docs: DataFrame) -> DataFrame:
-    """One row of metadata per well-formed document."""
-    x = F.col("xml")
-    return well_formed(docs).select(
+    return parsed(docs, props).filter("problem is null").select(
         "aid",
-        first_text(x, "SourceName").alias("source"),
-        first_text(x, "Name").alias("name"),
-        texts(x, "Description").alias("descriptions"),
-        texts(x, "Protocol").alias("protocols"),
-        first_text(x, "Target/Name").alias("target_name"),
-        first_text(x, "Target/Accession").alias("target_accession"),
-        first_text(x, "Method").alias("method"),
+        first(0).alias("source"),
+        first(1).alias("name"),
+        every(2).alias("descriptions"),
+        every(3).alias("protocols"),
+        first(4).alias("target_name"),
+        first(5).alias("target_accession"),
+        first(6).alias("method"),
     )

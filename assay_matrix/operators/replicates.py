@@ -120,7 +120,7 @@ def resolve_consensus_as_written(
     )
 
 
-def _named_reducer(how: str, code: str, order: Sequence[str]) -> Column:
+def _named_reducer_column(how: str, code: str, order: Sequence[str]) -> Column:
     c = F.col(code)
     table = {
         "max": lambda: F.max(c),
@@ -138,7 +138,11 @@ def _named_reducer(how: str, code: str, order: Sequence[str]) -> Column:
     }
     if how not in table:
         raise ValueError(f"unknown reducer {how!r}; named reducers are {sorted(table)}")
-    return table[how]().cast("double")
+    return table[how]()
+
+
+def _named_reducer(how: str, code: str, order: Sequence[str]) -> Column:
+    return _named_reducer_column(how, code, order).cast("double")
 
 
 REDUCERS = ("max", "min", "sum", "mean", "median", "count", "first", "last", "prod", "nunique", "std", "var")
@@ -181,13 +185,22 @@ def merge_replicates_udf(
     return values.join(flags, pair, "inner")
 
 
-def annotate_replicates(coded: DataFrame, how: str = "mean", keys: Sequence[str] = ("cid",), code: str = "inclusive_code") -> DataFrame:
-    """Every record with its pair's merged value and its pair maximum."""
-    w = Window.partitionBy(*keys, "aid")
-    agg = {"mean": F.avg, "max": F.max, "min": F.min, "sum": F.sum}[how]
-    return coded.withColumn("merged", agg(code).over(w).cast("double")).withColumn(
-        "pair_max", F.max(code).over(w).cast("int")
-    )
+def _over_pair(how: str, code: str, order: Sequence[str], pair) -> Column:
+    if how == "nunique":  # distinct counts have no window form
+        return F.size(F.collect_set(code).over(pair)).cast("double")
+    return _named_reducer_column(how, code, order).over(pair).cast("double")
+
+
+def annotate_replicates(coded: DataFrame, how: str = "mean", keys: Sequence[str] = ("cid",), code: str = "inclusive_code", order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """Every record with its pair's merged value (by any named reducer) and its pair maximum."""
+    pair = Window.partitionBy(*keys, "aid")
+    return coded.withColumn("merged", _over_pair(how, code, order, pair)).withColumn("pair_max", F.max(code).over(pair).cast("int"))
+
+
+def annotate_all_reducers(coded: DataFrame, keys: Sequence[str] = ("cid",), code: str = "inclusive_code", order: Sequence[str] = RECORD_ORDER) -> DataFrame:
+    """Every record with a column for each named reducer of its pair; one shuffle serves all."""
+    pair = Window.partitionBy(*keys, "aid")
+    return coded.select("*", *(_over_pair(how, code, order, pair).alias(f"pair_{how}") for how in REDUCERS))
 
 
 def replicate_summary(coded: DataFrame, keys: Sequence[str] = ("cid",), code: str = "inclusive_code", order: Sequence[str] = RECORD_ORDER) -> DataFrame:

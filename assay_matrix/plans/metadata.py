@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assay_matrix.operators import counts, metadata
 from assay_matrix.plans.records import MIN_ACTIVES, bulk_cells
@@ -31,9 +30,5 @@ def assay_doc_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def kept_assay_annotations(spark: SparkSession, folder: str, min_actives: int = MIN_ACTIVES) -> DataFrame:
     """Assays kept by the dump-wide bulk filter, with title and target."""
     kept = counts.kept_assays(counts.count_any_actives(bulk_cells(spark, folder)), min_actives)
-    docs = metadata.well_formed(assay_docs(spark, folder)).select(
-        "aid",
-        metadata.first_text(F.col("xml"), "Name").alias("name"),
-        metadata.first_text(F.col("xml"), "Target/Name").alias("target"),
-    )
+    docs = metadata.first_texts(assay_docs(spark, folder), name="Name", target="Target/Name")
     return kept.join(docs, "aid", "left").select("aid", "n_active", "name", "target")

@@ -123,3 +123,15 @@ def odd_assay_ids(spark: SparkSession, folder: str) -> DataFrame:
 def restrict_assays(spark: SparkSession, folder: str) -> DataFrame:
     """Records of the odd assay ids of the catalogue, all columns."""
     return matrix.restrict_assays(records(spark, folder), odd_assay_ids(spark, folder))
+
+
+def annotate_replicates_all_reducers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record that names a compound, with its pair's value under each named reducer."""
+    named = {
+        "count": "n_records", "min": "min", "max": "max", "sum": "total", "mean": "mean", "median": "median", "first": "first",
+        "last": "last", "prod": "product", "nunique": "n_distinct", "std": "std", "var": "variance",
+    }
+    rows = replicates.annotate_all_reducers(coded_records(spark, folder))
+    counted = ("count", "nunique")
+    values = [F.col(f"pair_{how}").cast("long" if how in counted else "double").alias(name) for how, name in named.items()]
+    return rows.select("aid", "cid", "batch_id", "line_no", F.col("inclusive_code").cast("int").alias("code"), *values)

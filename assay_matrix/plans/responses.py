@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay_matrix.functions.codes import strict_code
+from assay_matrix.functions.codes import DOCUMENTED_LABELS, strict_code
 from assay_matrix.functions.text import clean_text
 from assay_matrix.operators import counts, matrix, replicates, roster
 from assay_matrix.plans.records import MIN_ACTIVES
@@ -144,3 +144,39 @@ def consensus_matrix_from_responses(spark: SparkSession, folder: str, min_active
     found = clean.join(used.select(*TEXT_KEY), list(TEXT_KEY), "left_semi")
     rows = matrix.dense_rows(found.select("list_id", "pos", "identifier"), kept, cells, cell_key=TEXT_KEY)
     return rows.select("list_id", "pos", "identifier", "aid", "value")
+
+
+def response_label_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome labels in ok responses that are none of the documented five, counted per list."""
+    resp = responses(spark, folder)
+    parsed = rs.parse_responses(resp).filter(F.col("class") == rs.OK).select("request_id", F.explode("records").alias("r"))
+    rows = resp.select("request_id", "list_id").join(parsed, "request_id").select("list_id", "r.outcome", "r.aid")
+    odd = rows.filter(F.col("outcome").isNull() | ~F.col("outcome").isin(*DOCUMENTED_LABELS))
+    return odd.groupBy("list_id", "outcome").agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("aid").alias("n_assays"))
+
+
+def pending_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The next request each roster text still needs, so that an interrupted download can go on.
+
+    A text is looked up as it is; a name that isn't found, once more with
+    ``CAS-`` in front. Requests without a usable answer are due again.
+    """
+    texts = roster.distinct_texts(_clean_entries(spark, folder)).select("list_id", "identifier", F.col("id_type").alias("namespace"))
+    latest = effective(classified(responses(spark, folder)))
+    by_attempt = latest.groupBy("list_id", "identifier").agg(
+        *(F.max(F.when(F.col("attempt") == n, F.col("class"))).alias(f"class_{n}") for n in (1, 2))
+    )
+    settled = (rs.OK, rs.NOT_FOUND)
+
+    def due(n):
+        return F.coalesce(~F.col(f"class_{n}").isin(*settled), F.lit(True))
+
+    second = (F.col("class_1") == rs.NOT_FOUND) & (F.col("namespace") == "name") & due(2)
+    attempt = F.when(due(1), 1).when(second, 2)
+    rows = texts.join(by_attempt, ["list_id", "identifier"], "left").withColumn("attempt", attempt).filter("attempt is not null")
+    retry = F.col("attempt") == 2
+    return rows.select(
+        "list_id", "identifier", "namespace", "attempt",
+        F.when(retry, F.concat(F.lit("CAS-"), "identifier")).otherwise(F.col("identifier")).alias("request_text"),
+        F.coalesce(F.when(retry, F.col("class_2")).otherwise(F.col("class_1")), F.lit("new")).alias("reason"),
+    )

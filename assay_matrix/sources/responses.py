@@ -18,6 +18,7 @@ from __future__ import annotations
 import csv
 import io
 import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -57,6 +58,7 @@ def parse_body(status, body) -> tuple[str, str | None, int, list]:
         return TRANSPORT, "no response", 0, []
     if body is None or body == "":
         return MALFORMED, "empty body", 0, []
+    csv.field_size_limit(sys.maxsize)  # fields of any length are valid
     try:
         rows = [r for r in csv.reader(io.StringIO(body, newline=""), strict=True) if r]
     except csv.Error as err:

@@ -28,61 +28,65 @@ class EpochTable:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def committed(self) -> dict[int, str]:
-        """Committed epochs and one run folder each."""
+    def _runs(self, kind: str) -> dict[int, dict[str, str]]:
+        """Committed runs by number and name."""
         fs, jvm = self._fs()
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/epoch=*/run=*/_SUCCESS"))
-        runs: dict[int, str] = {}
-        for st in found or []:
+        runs: dict[int, dict[str, str]] = {}
+        for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{kind}=*/run=*/_SUCCESS")) or []:
             run_dir = st.getPath().getParent()
-            epoch = int(run_dir.getParent().getName().split("=", 1)[1])
-            p = run_dir.toString()
-            if epoch not in runs or p < runs[epoch]:
-                runs[epoch] = p
+            number = int(run_dir.getParent().getName().split("=", 1)[1])
+            runs.setdefault(number, {})[run_dir.getName().split("=", 1)[1]] = run_dir.toString()
         return runs
 
-    def snapshots(self) -> set[int]:
-        """Epochs that hold the whole table (written by ``compact``)."""
-        fs, jvm = self._fs()
-        found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/epoch=*/run=*/_SNAPSHOT"))
-        return {int(st.getPath().getParent().getParent().getName().split("=", 1)[1]) for st in found or []}
+    def committed(self, chosen: dict[int, str] | None = None) -> dict[int, str]:
+        """Committed epochs and one run folder each; the run ``chosen`` names, where it names any."""
+        runs = self._runs("epoch")
+        if chosen is not None:
+            return {e: runs[e][run] for e, run in chosen.items() if run in runs.get(e, ())}
+        return {e: min(named.values()) for e, named in runs.items()}
+
+    def snapshots(self) -> dict[int, str]:
+        """Copies of the whole table (written by ``compact``), by the last epoch they cover."""
+        return {e: min(named.values()) for e, named in self._runs("snapshot").items()}
 
     def compact(self) -> int:
-        """Write the current table as one new epoch marked as a snapshot.
+        """Write the current table as a snapshot of all epochs so far; returns the last one.
 
         Readers then start from the latest snapshot, so the cost of reading
-        no longer grows with the number of epochs written before it.
+        no longer grows with the number of epochs before it. Snapshots lie
+        beside the epochs, whose numbering goes on as if there were none.
         """
-        epoch = self.last_epoch() + 1
-        out = f"{self.path}/epoch={epoch}/run={uuid.uuid4().hex}"
-        self.current().write.mode("errorifexists").parquet(out)
-        fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(f"{out}/_SNAPSHOT")).close()
-        return epoch
+        last = self.last_epoch()
+        if last >= 0:
+            self.current(last).write.mode("errorifexists").parquet(f"{self.path}/snapshot={last}/run={uuid.uuid4().hex}")
+        return last
 
     def last_epoch(self) -> int:
         c = self.committed()
         return max(c) if c else -1
 
-    def write_epoch(self, df: DataFrame, epoch: int) -> None:
-        out = f"{self.path}/epoch={int(epoch)}/run={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(out)
+    def write_epoch(self, df: DataFrame, epoch: int) -> str:
+        """Write changed rows as ``epoch``; returns the name of the run."""
+        run = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.path}/epoch={int(epoch)}/run={run}")
+        return run
 
-    def history(self, max_epoch: int | None = None) -> DataFrame:
+    def history(self, max_epoch: int | None = None, chosen: dict[int, str] | None = None) -> DataFrame:
         """Every committed row with its ``_epoch`` (one scan over all committed runs)."""
-        runs = {e: p for e, p in self.committed().items() if max_epoch is None or e <= max_epoch}
-        snaps = [e for e in self.snapshots() if e in runs]
-        if snaps:
-            runs = {e: p for e, p in runs.items() if e >= max(snaps)}
-        if not runs:
+        within = lambda runs: {e: p for e, p in runs.items() if max_epoch is None or e <= max_epoch}
+        runs, snapshots = within(self.committed(chosen)), within(self.snapshots())
+        paths = [p for e, p in sorted(runs.items()) if not snapshots or e > max(snapshots)]
+        if snapshots:
+            paths.append(snapshots[max(snapshots)])
+        if not paths:
             return self.spark.createDataFrame([], f"{self.schema}, _epoch long")
-        df = self.spark.read.schema(self.schema).parquet(*[runs[e] for e in sorted(runs)])
-        epoch = F.regexp_extract(F.col("_metadata.file_path"), r"/epoch=([0-9]+)/run=", 1).cast("long")
+        df = self.spark.read.schema(self.schema).parquet(*paths)
+        epoch = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:epoch|snapshot)=([0-9]+)/run=", 1).cast("long")
         return df.select("*", epoch.alias("_epoch"))
 
-    def current(self, max_epoch: int | None = None) -> DataFrame:
+    def current(self, max_epoch: int | None = None, chosen: dict[int, str] | None = None) -> DataFrame:
         """Per key, the row of the highest committed epoch (up to ``max_epoch``)."""
-        h = self.history(max_epoch)
+        h = self.history(max_epoch, chosen)
         values = [c for c in self.spark.createDataFrame([], self.schema).columns if c not in self.keys]
         latest = h.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay_matrix.functions.codes import inclusive_code
+from assay_matrix.session import checkpoint_root
 from assay_matrix.streaming.store import EpochTable
 
 CELLS_SCHEMA = "cid long, aid long, value double, any_active boolean, last_file long, updated_at timestamp"
-FILES_SCHEMA = "batch_id long"
+# ``cells_run`` names the run of cells that holds the file's records.
+FILES_SCHEMA = "batch_id long, cells_run string"
 
 
 class FileCellTable:
@@ -26,15 +28,23 @@ class FileCellTable:
         self.files = EpochTable(spark, f"{base}/files", ("batch_id",), FILES_SCHEMA)
 
     def applied_files(self) -> DataFrame:
-        return self.files.current()
+        return self.files.current().select("batch_id")
+
+    def _cells(self) -> DataFrame:
+        """Cells of the runs that the file lists name; cells of an unfinished merge have none."""
+        named = self.files.history().select("_epoch", "cells_run").distinct().collect()
+        return self.cells.current(chosen={r["_epoch"]: r["cells_run"] for r in named})
 
     def current(self) -> DataFrame:
-        return self.cells.current(max_epoch=self.files.last_epoch())
+        return self._cells()
 
     def apply(self, records: DataFrame) -> int:
         """Merge the records of files not applied yet; returns the epoch written (or -1)."""
         last = self.files.last_epoch()
-        pending = records.join(self.files.current(max_epoch=last), "batch_id", "left_anti")
+        checkpoint_root(records.sparkSession)
+        needed = records.select("batch_id", "cid", "aid", "outcome", "retrieved_at")
+        # Read once: the new records give both the cells and the file list.
+        pending = needed.join(self.applied_files(), "batch_id", "left_anti").checkpoint()
         new_files = pending.select("batch_id").distinct()
         if new_files.isEmpty():
             return -1
@@ -49,7 +59,7 @@ class FileCellTable:
                 F.max("retrieved_at").alias("updated_at"),
             )
         )
-        touched = self.cells.current(max_epoch=last).join(fresh.select("cid", "aid"), ["cid", "aid"], "left_semi")
+        touched = self._cells().join(fresh.select("cid", "aid"), ["cid", "aid"], "left_semi")
         merged = fresh.unionByName(touched).groupBy("cid", "aid").agg(
             F.max("value").alias("value"),
             F.bool_or("any_active").alias("any_active"),
@@ -57,7 +67,8 @@ class FileCellTable:
             F.max("updated_at").alias("updated_at"),
         )
         epoch = last + 1
-        # Cells first, files second: an epoch counts once its files are written.
-        self.cells.write_epoch(merged, epoch)
-        self.files.write_epoch(new_files, epoch)
+        # Cells first, files second: the merge counts once its file list,
+        # which names the run of cells, is written.
+        run = self.cells.write_epoch(merged, epoch)
+        self.files.write_epoch(new_files.withColumn("cells_run", F.lit(run)), epoch)
         return epoch

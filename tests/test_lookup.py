@@ -58,7 +58,7 @@ def test_other_types_find_nothing_and_cid_digits_only(spark):
     entries = roster_df(spark, ["11", "011", "1e1", "-11"], id_type="CID")
     found = consensus.consensus_lookup(entries, syn_df(spark), records_df(spark))
     assert sorted(r["identifier"] for r in found.routes.collect()) == ["011", "11"]
-    odd = roster_df(spark, ["11"], id_type="pubchem")
+    odd = roster_df(spark, ["11"], id_type="other")
     assert consensus.consensus_lookup(odd, syn_df(spark), records_df(spark)).routes.count() == 0
 
 

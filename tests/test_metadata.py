@@ -40,3 +40,12 @@ def test_quarantine_and_catalog(spark):
     assert set(cat) == {1, 2}
     assert cat[1]["name"] == "A & B" and cat[1]["target_name"] == "T" and cat[1]["source"] is None
     assert cat[1]["descriptions"] == ["one", " ", "two"] and cat[1]["protocols"] == []
+
+
+def test_no_document_fails_the_job(spark):
+    """Text or a second root after the first, CDATA and comments (all made up)."""
+    name = "<r><AssaySummary><Name>%s</Name></AssaySummary></r>"
+    texts = [name % "x" + "stray", name % "x" + name % "y", name % "a <![CDATA[& b]]> c", name % "<!-- note -->d", "", name % "x" + "<!-- end -->\n"]
+    df = spark.createDataFrame(list(enumerate(texts)), "aid long, xml string")
+    assert {r.aid for r in metadata.doc_problems(df).collect()} == {0, 1, 4}
+    assert {r.aid: r.texts for r in metadata.assay_property(df, ["Name"]).collect()} == {2: ["a & b c"], 3: ["d"], 5: ["x"]}

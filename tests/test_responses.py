@@ -36,3 +36,10 @@ def test_parse_responses_on_spark(spark):
     ]
     recs = parse_responses(df).select("request_id", F.explode("records").alias("r")).count()
     assert recs == sum(len(x[3]) for x in CASES)
+
+
+def test_fields_of_any_length_are_valid():
+    from assay_matrix.sources.responses import parse_body
+
+    kind, _, n, _ = parse_body(200, f"AID,CID,Bioactivity Outcome,Note\n1,2,Active,{'x' * 200_000}\n")
+    assert (kind, n) == ("ok", 1)

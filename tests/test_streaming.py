@@ -78,14 +78,31 @@ def test_compaction_keeps_the_table(spark, tmp_dir):
     t.write_epoch(spark.createDataFrame([(1, 1.0), (2, 2.0)], "k long, v double"), 0)
     t.write_epoch(spark.createDataFrame([(2, 5.0)], "k long, v double"), 1)
     before = sorted(map(tuple, t.current().collect()))
-    e = t.compact()
-    assert e == 2 and t.snapshots() == {2}
+    assert t.compact() == 1 and set(t.snapshots()) == {1}
     assert sorted(map(tuple, t.current().collect())) == before == [(1, 1.0), (2, 5.0)]
-    t.write_epoch(spark.createDataFrame([(3, 3.0)], "k long, v double"), 3)
+    t.write_epoch(spark.createDataFrame([(3, 3.0)], "k long, v double"), 2)
     assert sorted(map(tuple, t.current().collect())) == [(1, 1.0), (2, 5.0), (3, 3.0)]
     assert t.history().select("_epoch").distinct().count() == 2
 
 
+def test_a_stop_between_cells_and_file_list_loses_nothing(spark, tmp_dir, monkeypatch):
+    """Whichever of the two runs of cells sorts first."""
+    from assay_matrix.streaming import store
+    from assay_matrix.streaming.upsert import FileCellTable
+
+    schema = "batch_id long, cid long, aid long, outcome string, retrieved_at timestamp"
+    first = spark.createDataFrame([(1, 1, 5, "Active", T0)], schema)
+    both = spark.createDataFrame([(1, 1, 5, "Active", T0), (2, 2, 5, "Inactive", T0)], schema)
+    for n, names in enumerate((["a", "b", "c"], ["b", "a", "c"])):
+        runs = iter(names)
+        monkeypatch.setattr(store.uuid, "uuid4", lambda runs=runs: type("Run", (), {"hex": next(runs)}))
+        table = FileCellTable(spark, f"{tmp_dir}/{n}")
+        table.cells.write_epoch(spark.createDataFrame([(1, 5, 1.0, True, 1, T0)], "cid long, aid long, value double, any_active boolean, last_file long, updated_at timestamp"), 0)
+        assert table.current().count() == 0 and first.count() == 1
+        table.apply(both)
+        assert sorted((r.cid, r.value) for r in table.current().collect()) == [(1, 1.0), (2, -1.0)]
+
+
 def test_response_stream_quarantines_and_keeps_latest(spark, tmp_dir):
     from assay_matrix.streaming.responses import RESPONSE_SCHEMA, run_response_status
 
