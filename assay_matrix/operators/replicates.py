@@ -84,9 +84,9 @@ def resolve_consensus(coded: DataFrame, keys: Sequence[str] = ("cid",), extra: S
 def resolve_consensus_as_written(
     coded: DataFrame, keys: Sequence[str] = ("cid",), order: Sequence[str] = RECORD_ORDER
 ) -> DataFrame:
-    """Consensus cells by the original per-compound rule, reproduced exactly.
+    """Consensus cells by the label-based per-compound rule.
 
-    The original rule de-duplicates *labels* where it meant assays: among a
+    The rule de-duplicates *labels*, not assays: among a
     compound's non-first records it takes the earliest record for each
     distinct raw label, and only those records' assays are checked for
     disagreement. Every other assay keeps the strict code of its first label.

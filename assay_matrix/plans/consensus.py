@@ -68,7 +68,7 @@ def consensus_lookup(entries: DataFrame, syn: DataFrame, recs: DataFrame, materi
 
 
 def consensus_cells_of(found: ConsensusLookup, ordered: bool = False) -> DataFrame:
-    """Cells per (list, text, aid); ``ordered`` applies the original rule as written."""
+    """Cells per (list, text, aid); ``ordered`` applies the label-based rule."""
     coded = replicates.with_codes(found.pooled)
     if ordered:
         return replicates.resolve_consensus_as_written(coded, keys=TEXT_KEY)
@@ -97,7 +97,7 @@ def roster_consensus_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consensus_matrix_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Consensus matrix with replicates resolved by the original rule as written."""
+    """Consensus matrix with replicates resolved by the label-based rule."""
     rows, _ = consensus_matrix(
         roster_entries(spark, folder), synonyms(spark, folder), records(spark, folder), MIN_ACTIVES, ordered=True
     )

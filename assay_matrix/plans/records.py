@@ -40,7 +40,7 @@ def consensus_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def consensus_cells_as_written(spark: SparkSession, folder: str) -> DataFrame:
-    """Consensus values by the original rule, which checks only some assays."""
+    """Consensus values by the label-based rule, which checks only some assays."""
     return replicates.resolve_consensus_as_written(coded_records(spark, folder))
 
 
