@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from assay_matrix.llm.byte_text import blocks, mix, spread, text_bytes, windows, words
 from assay_matrix.llm.components import connected_components
 from assay_matrix.llm.documents import documents, stored, texts
+from assay_matrix.llm.id_filter import may_be_among
 
 RUN = 5
 SIMILARITY = 0.8
@@ -140,7 +141,8 @@ def similar_pairs(docs: DataFrame, buckets: DataFrame, similarity: float, repeat
         .filter("doc_id <> other").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
     )
     named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    runs = stored(_run_sets(docs.join(named, "doc_id", "left_semi"), repeats))
+    texts_named = docs.select("doc_id", "text").filter(may_be_among(named)).join(named, "doc_id", "left_semi")
+    runs = stored(_run_sets(texts_named, repeats))
     both = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
     common = F.size(F.array_intersect("runs_a", "runs_b"))
     return both.filter(common >= similarity * (F.size("runs_a") + F.size("runs_b") - common)).select("a", "b")
@@ -166,8 +168,10 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats:
 
 def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` with one document of each class, the one with the smallest ``doc_id``."""
-    gone = near_copy_classes(docs, similarity).filter("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    gone = stored(near_copy_classes(docs, similarity).filter("class_id < doc_id").select("doc_id").distinct())
+    asked = may_be_among(gone)
+    left = docs.filter(asked).join(gone, "doc_id", "left_anti").select(docs.columns)
+    return docs.filter(~asked).unionByName(left)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
