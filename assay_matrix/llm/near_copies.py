@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from assay_matrix.llm.byte_text import blocks, mix, spread, text_bytes, windows, words
 from assay_matrix.llm.components import connected_components
 from assay_matrix.llm.documents import documents, stored, texts
+from assay_matrix.llm.group_join import join_groups
 from assay_matrix.llm.id_filter import may_be_among
 
 RUN = 5
@@ -36,8 +37,9 @@ BANDS, ROWS = 24, 5
 # million coordinates gets none.
 DARTS = 14
 
-# A bucket of more documents is split by its order before it is sorted.
-LARGE_BUCKET = 100_000
+# A bucket of more documents is split by its order before it is sorted, and
+# one of very many, whose order may be the same for most, evenly as well.
+LARGE_BUCKET, HUGE_BUCKET = 100_000, 10_000_000
 
 _STEP = np.uint64(0xA0761D6478BD642F)
 
@@ -134,8 +136,9 @@ def similar_pairs(docs: DataFrame, buckets: DataFrame, similarity: float, repeat
     """
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first")).filter("n > 1")
     part = F.when(F.col("n") > LARGE_BUCKET, F.shiftright("place", 36))
-    sorted_bucket = Window.partitionBy("bucket", part).orderBy("place", "doc_id")
-    met = buckets.join(shared, "bucket").withColumn("before", F.lag("doc_id").over(sorted_bucket))
+    share = F.pmod(F.xxhash64("doc_id"), F.floor(F.col("n") / HUGE_BUCKET) + 1)
+    sorted_bucket = Window.partitionBy("bucket", part, share).orderBy("place", "doc_id")
+    met = join_groups(buckets, shared, "bucket").withColumn("before", F.lag("doc_id").over(sorted_bucket))
     pairs = stored(
         met.select("doc_id", F.explode(F.array("first", "before")).alias("other"))
         .filter("doc_id <> other").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
@@ -157,9 +160,10 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats:
     """
     signed = stored(signatures(docs, repeats))
     same = signed.filter("n_runs > 0 and doc_id is not null").groupBy("n_runs", "set_hash")
-    sets = stored(same.agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands")))
+    sets = stored(same.agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands"), F.count(F.lit(1)).alias("n")))
     links = similar_pairs(docs, sets.select("doc_id", F.inline("bands")), similarity, repeats)
-    equal = signed.join(sets.select("n_runs", "set_hash", F.col("doc_id").alias("b")), ["n_runs", "set_hash"]).select(F.col("doc_id").alias("a"), "b")
+    first = sets.select("n_runs", "set_hash", F.col("doc_id").alias("b"), "n").filter("n > 1")
+    equal = join_groups(signed.select("doc_id", "n_runs", "set_hash"), first, "n_runs", "set_hash").select(F.col("doc_id").alias("a"), "b")
     classes = connected_components(links.unionByName(equal))
     return signed.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("class_id")

@@ -76,3 +76,17 @@ def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (7, 7), (60, 50)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(2, 41)} | {51: 50, 60: 50}
+
+
+def test_components_of_stars_and_random_links(spark, monkeypatch):
+    monkeypatch.setattr("assay_matrix.llm.group_join.LARGEST", 3)
+    rng = random.Random(8)
+    edges = [(5, i) for i in range(100, 400)] + [(i, 900) for i in range(500, 700)]
+    edges += [(rng.randrange(1000, 1400), rng.randrange(1000, 1400)) for _ in range(180)]
+    root = {n: n for e in edges for n in e}
+    for a, b in edges:
+        a, b = root[a], root[b]
+        if a != b:
+            root = {k: min(a, b) if r in (a, b) else r for k, r in root.items()}
+    found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {k: r for k, r in root.items() if k != r}
