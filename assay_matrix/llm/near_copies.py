@@ -8,18 +8,21 @@ a probability equal to their similarity. Few darts hit, however many words
 there are, so long signatures cost little. (With ``repeats``, a run counts as
 often as it occurs, each occurrence having a region of its own.)
 
-Documents that agree in all coordinates of a band share a bucket. There each
-is compared, exactly, with two others only: the bucket's first document, and
-its neighbour when the bucket is sorted by the next band's coordinates, which
-brings the most similar ones together. A family of thousands of copies thus
-gives a few pairs a document, not all pairs, and still holds together: the
-buckets of 24 bands have different members, first documents and orders.
+Documents that agree in all coordinates of a band share a bucket, and all
+similar documents that share one are linked. Most links need few comparisons:
+each document is first compared with its bucket's first document, and with its
+neighbour when the bucket is sorted by the next band's coordinates, which
+brings the most similar ones together. A family of thousands of copies becomes
+one class that way. Then the members of a bucket that are still in different
+classes are all compared, in blocks, so that no similar pair is missed among
+pages of one template that are not quite copies of each other.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +44,10 @@ DARTS = 14
 # one of very many, whose order may be the same for most, evenly as well.
 LARGE_BUCKET, HUGE_BUCKET = 100_000, 10_000_000
 
+# Word runs in a block of documents that are all compared with another block;
+# a document counts as so many more, which bounds the number of short ones.
+BLOCK, EACH = 1 << 18, 500
+
 _STEP = np.uint64(0xA0761D6478BD642F)
 
 
@@ -129,8 +136,8 @@ def _run_sets(docs: DataFrame, repeats: bool) -> DataFrame:
     return texts(docs).mapInArrow(list_runs, "doc_id long, runs array<long>")
 
 
-def similar_pairs(docs: DataFrame, buckets: DataFrame, similarity: float, repeats: bool) -> DataFrame:
-    """Pairs ``a, b`` of similar documents that connect those sharing a bucket.
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """Members of the buckets with several: ``bucket, n, doc_id`` and the two documents to compare each with first.
 
     ``buckets`` has columns ``bucket``, ``place`` (its order) and ``doc_id``.
     """
@@ -139,18 +146,83 @@ def similar_pairs(docs: DataFrame, buckets: DataFrame, similarity: float, repeat
     share = F.pmod(F.xxhash64("doc_id"), F.floor(F.col("n") / HUGE_BUCKET) + 1)
     sorted_bucket = Window.partitionBy("bucket", part, share).orderBy("place", "doc_id")
     met = join_groups(buckets, shared, "bucket").withColumn("before", F.lag("doc_id").over(sorted_bucket))
-    pairs = stored(
-        met.select("doc_id", F.explode(F.array("first", "before")).alias("other"))
+    return met.select("bucket", "n", "doc_id", "first", "before")
+
+
+def first_links(members: DataFrame, runs: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs ``a, b`` among each member's first two comparisons."""
+    pairs = (
+        members.select("doc_id", F.explode(F.array("first", "before")).alias("other"))
         .filter("doc_id <> other").select(F.greatest("doc_id", "other").alias("a"), F.least("doc_id", "other").alias("b")).distinct()
     )
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts_named = docs.select("doc_id", "text").filter(may_be_among(named)).join(named, "doc_id", "left_semi")
-    runs = stored(_run_sets(texts_named, repeats))
     both = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
     common = F.size(F.array_intersect("runs_a", "runs_b"))
     return both.filter(common >= similarity * (F.size("runs_a") + F.size("runs_b") - common)).select("a", "b")
 
 
+def _compare_blocks(similarity: float):
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by([("block", "ascending"), ("in_main", "ascending")])
+        block, in_main, classes = (cell[c].to_numpy() for c in ("block", "in_main", "class_id"))
+        low, high = cell["low"][0].as_py(), cell["high"][0].as_py()
+        sizes = pc.list_value_length(cell["runs"]).to_numpy().astype(np.int64)
+        starts = np.concatenate([[0], np.cumsum(sizes)])
+        runs = np.unique(pc.list_flatten(cell["runs"]).to_numpy(), return_inverse=True)[1]
+        held = np.zeros(len(runs), bool)
+        second = np.searchsorted(block, high)
+        links = set()
+        for x in np.flatnonzero((block == low) & ~in_main):
+            y = max(x + 1, second)
+            if y == len(block):
+                break
+            own = runs[starts[x] : starts[x + 1]]
+            held[own] = True
+            common = np.add.reduceat(held[runs[starts[y] :]], starts[y:-1] - starts[y], dtype=np.int64)
+            held[own] = False
+            alike = common >= similarity * (sizes[x] + sizes[y:] - common)
+            links.update((int(classes[x]), int(c)) for c in np.unique(classes[y:][alike]) if c != classes[x])
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
+def links_across(members: DataFrame, runs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of classes with similar documents in one bucket, from comparing all of them.
+
+    The first comparisons settle buckets of two. In any other, the members of
+    its largest class are compared with the rest only, and the rest with each
+    other as well; so a large class and a few strangers cost little. Both are
+    dealt into blocks, and a task compares two blocks.
+    """
+    sizes = runs.groupBy("doc_id").agg((F.max(F.size("runs")) + EACH).alias("weight"))
+    known = sizes.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    placed = members.filter("n > 2").select("bucket", "doc_id").join(known, "doc_id").select(
+        "bucket", "doc_id", "weight", F.coalesce("root", "doc_id").alias("class_id")
+    )
+    by_class = placed.groupBy("bucket", "class_id").agg(F.sum("weight").alias("of_class"), F.count(F.lit(1)).alias("n"))
+    unsettled = by_class.groupBy("bucket").agg(
+        F.max(F.struct("of_class", "class_id")).alias("main"), F.sum("of_class").alias("total"),
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_classes"),
+    ).filter("n_classes > 1").select(
+        "bucket", "n", F.col("main.class_id").alias("main"),
+        (F.floor(F.col("main.of_class") / BLOCK) + 1).alias("main_blocks"),
+        (F.floor((F.col("total") - F.col("main.of_class")) / BLOCK) + 1).alias("other_blocks"),
+    )
+    # The largest class begins in the others' last block, so a small bucket is one block.
+    in_main = F.col("class_id") == F.col("main")
+    share = F.pmod(F.xxhash64("doc_id"), F.when(in_main, F.col("main_blocks")).otherwise(F.col("other_blocks")))
+    dealt = join_groups(placed, unsettled, "bucket").select(
+        "bucket", "doc_id", "class_id", in_main.alias("in_main"),
+        F.when(in_main, F.col("other_blocks") - 1 + share).otherwise(share).alias("block"),
+        F.when(in_main, F.col("other_blocks") - 1).otherwise(F.col("other_blocks") + F.col("main_blocks") - 2).alias("last"),
+    )
+    cells = dealt.join(runs, "doc_id").withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), "last"))).select(
+        "bucket", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"), "block", "in_main", "class_id", "runs"
+    )
+    return cells.groupBy("bucket", "low", "high").applyInArrow(_compare_blocks(similarity), "a long, b long").distinct()
+
+
 def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats: bool = False) -> DataFrame:
     """``doc_id, class_id`` for every row: documents linked by near copies form a class.
 
@@ -161,10 +233,15 @@ def near_copy_classes(docs: DataFrame, similarity: float = SIMILARITY, repeats:
     signed = stored(signatures(docs, repeats))
     same = signed.filter("n_runs > 0 and doc_id is not null").groupBy("n_runs", "set_hash")
     sets = stored(same.agg(F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands"), F.count(F.lit(1)).alias("n")))
-    links = similar_pairs(docs, sets.select("doc_id", F.inline("bands")), similarity, repeats)
+    members = stored(shared_buckets(sets.select("doc_id", F.inline("bands"))))
+    named = members.select("doc_id").distinct()
+    runs = stored(_run_sets(docs.select("doc_id", "text").filter(may_be_among(named)).join(named, "doc_id", "left_semi"), repeats))
     first = sets.select("n_runs", "set_hash", F.col("doc_id").alias("b"), "n").filter("n > 1")
     equal = join_groups(signed.select("doc_id", "n_runs", "set_hash"), first, "n_runs", "set_hash").select(F.col("doc_id").alias("a"), "b")
-    classes = connected_components(links.unionByName(equal))
+    classes = connected_components(first_links(members, runs, similarity).unionByName(equal))
+    across = stored(links_across(members, runs, classes, similarity))
+    if not across.isEmpty():
+        classes = connected_components(classes.toDF("a", "b").unionByName(across))
     return signed.select("doc_id").join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("class_id")
     )

@@ -43,6 +43,33 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert {r.doc_id for r in drop_near_copies(docs).collect()} == set(root.values())
 
 
+def template_pages(size=17):
+    """Made-up pages of one template: 2i and 2i + 1 have similarity 0.81, any others 0.79 to 0.80.
+
+    Each page has ten words of its own. Their places are points of a line, so
+    two pages change the same place once at most; only a pair has the same word there.
+    """
+    template = [f"w{i}" for i in range(50 * size + 4)]
+    out = []
+    for start in range(size):
+        for slope in range(size - 1):
+            words = list(template)
+            for j in range(10):
+                page = slope // 2 if j == 0 else f"{slope}x{j}"
+                words[5 * (j * size + (start + slope * j) % size) + 4] = f"p{start}x{page}"
+            out.append((len(out), " ".join(words)))
+    return out
+
+
+def test_pairs_among_pages_of_one_template(spark, monkeypatch):
+    pages = template_pages()
+    docs = spark.createDataFrame(pages, "doc_id long, text string")
+    expected = {i: i - i % 2 for i, _ in pages}
+    assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == expected
+    monkeypatch.setattr("assay_matrix.llm.near_copies.BLOCK", 20_000)
+    assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == expected
+
+
 def test_signatures_agree_as_often_as_the_sets():
     rng = random.Random(1)
     words = made_up_text(rng, 400).split()
