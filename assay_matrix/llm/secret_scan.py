@@ -39,11 +39,11 @@ CLASSES = (
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, *(name for name, _, _ in CLASSES))
 
-# UUIDs, dates with times, dashed or underscored lower-case names, placeholders.
+# UUIDs, dates with times, lower-case names of words and numbers, placeholders.
 ALLOWED = (
     r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"[0-9T_+-]+",
-    r"[a-z]+([_/-][a-z0-9]*)+",
+    r"[a-z]+([_/-]([a-z]+|[0-9]*))+",
     r"(?i:.*(example|placeholder|changeme|xxxxxx|000000|123456).*)",
 )
 

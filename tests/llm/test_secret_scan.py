@@ -30,6 +30,12 @@ def test_random_strings_and_allow_list(spark):
     assert spans(spark, text, allowed=(RANDOM, "[0-9a-f-]+")) == []
 
 
+def test_a_key_with_a_prefix_is_no_name(spark):
+    key = "sk-7f3k9q2m8x1v5b0n4c6zt2"  # made up
+    text = f"use {key} in docs/how-to_guides/2024-06/first-steps-with-quick-jobs"
+    assert [text[a:b] for _, a, b in spans(spark, text)] == [key]
+
+
 def test_running_counts_equal_entropy_of_each_window():
     text = "aaaaaaaaaaaaaaaaaaaaaaaa" + RANDOM + "abababababababababababab" + RANDOM[::-1]
     covered = set()
