@@ -29,10 +29,15 @@ HEX_DIGITS = re.compile(r"[0-9a-f]{32,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
+# Such a part of a longer candidate, as in a key with a prefix, has a limit of its own.
+SINGLE_CASE = re.compile(r"(?<![A-Za-z0-9])([a-z0-9]{%d,}|[A-Z0-9]{%d,})(?![A-Za-z0-9])" % (WINDOW, WINDOW))
 # Character class of a candidate, and the bits per character that a window
-# must reach. Random strings of the class pass; words and numbers do not.
+# must reach. Letters of a single case leave fewer characters to choose from:
+# of random windows, 99 % reach 3.3 bits in base32 and with lower-case letters
+# and digits, where half stay below 3.8.
 CLASSES = (
     ("entropy_hex", re.compile(r"[0-9a-fA-F]+"), 3.0),
+    ("entropy_alnum", re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.3),
     ("entropy_alnum", re.compile(r"[A-Za-z0-9]+"), 3.8),
     ("entropy_base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
@@ -83,9 +88,17 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
         s = m.group()
         if s.isalpha() or s.isdigit() or allowed.fullmatch(s):
             continue
-        kind, least = next((k, bits) for k, (_, chars, bits) in enumerate(CLASSES) if chars.fullmatch(s))
-        for a, b in random_stretches(s, least):
-            found.append((a + m.start(), len(PATTERN_KINDS) + kind, b + m.start()))
+        parts = [(p.start(), p.group()) for p in SINGLE_CASE.finditer(s) if p.group() != s]
+        seen: list[tuple[int, int]] = []
+        for start, part in [(0, s), *parts]:
+            if part.isalpha() or part.isdigit() or start and allowed.fullmatch(part):
+                continue
+            kind, least = next((k, bits) for k, (_, chars, bits) in enumerate(CLASSES) if chars.fullmatch(part))
+            for a, b in random_stretches(part, least):
+                a, b = a + start, b + start
+                if not any(first <= a and b <= last for first, last in seen):
+                    seen.append((a, b))
+                    found.append((a + m.start(), len(PATTERN_KINDS) + kind, b + m.start()))
     return sorted(found)
 
 

@@ -1,3 +1,4 @@
+import random
 from math import log2
 
 from assay_matrix.llm.secret_scan import KINDS, WINDOW, find_secrets, random_stretches, secret_report
@@ -36,6 +37,15 @@ def test_a_key_with_a_prefix_is_no_name(spark):
     assert [text[a:b] for _, a, b in spans(spark, text)] == [key]
 
 
+def test_random_strings_of_a_single_case(spark):
+    rng = random.Random(2)
+    for letters in ("abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"):
+        for prefix in ("", "key_"):
+            keys = [prefix + "".join(rng.choices(letters, k=20)) for _ in range(500)]  # made up
+            rows = spark.createDataFrame(list(enumerate(keys)), "doc_id long, text string")
+            assert find_secrets(rows).filter("size(spans) > 0").count() >= 485
+
+
 def test_running_counts_equal_entropy_of_each_window():
     text = "aaaaaaaaaaaaaaaaaaaaaaaa" + RANDOM + "abababababababababababab" + RANDOM[::-1]
     covered = set()
