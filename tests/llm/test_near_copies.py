@@ -70,6 +70,13 @@ def test_pairs_among_pages_of_one_template(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in near_copy_classes(docs).collect()} == expected
 
 
+def test_cut_buckets_give_the_same_classes(spark, monkeypatch):
+    monkeypatch.setattr("assay_matrix.llm.near_copies.LARGE_BUCKET", 10)
+    monkeypatch.setattr("assay_matrix.llm.near_copies.HUGE_BUCKET", 30)
+    docs = spark.createDataFrame(template_pages(), "doc_id long, text string")
+    assert all(r.class_id == r.doc_id - r.doc_id % 2 for r in near_copy_classes(docs).collect())
+
+
 def test_signatures_agree_as_often_as_the_sets():
     rng = random.Random(1)
     words = made_up_text(rng, 400).split()
