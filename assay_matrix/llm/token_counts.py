@@ -13,7 +13,8 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -68,6 +69,22 @@ def encoded_length(model: SentencePieceProcessor, part: str) -> int:
     return len(model.encode(part[1:])) if len(part) > 1 else 1
 
 
+class Lengths(dict):
+    """Token counts of the frequent parts; any other part is encoded, or remembered from before."""
+
+    def __init__(self, frequent: dict[str, int], definition: bytes):
+        super().__init__(frequent)
+        self.model = SentencePieceProcessor(model_proto=definition)
+        self.remembered = lru_cache(REMEMBERED)(partial(encoded_length, self.model))
+
+    def __missing__(self, part: str) -> int:
+        return self.remembered(part) if len(part) <= LONGEST else encoded_length(self.model, part)
+
+
+# A worker process keeps what it learned for its next task on the same corpus.
+_lengths_of_worker: dict[str, Lengths] = {}
+
+
 def frequent_parts(docs: DataFrame, most: int = FREQUENT) -> list[str]:
     """The parts that occur most often in all texts, at most ``most``.
 
@@ -104,20 +121,16 @@ def count_tokens(docs: DataFrame, definition: bytes, most: int = FREQUENT) -> Da
     by_part = splits_at_spaces(model)
     lengths = {p: encoded_length(model, p) for p in frequent_parts(docs, most)} if by_part else {}
     shared = docs.sparkSession.sparkContext.broadcast((definition, lengths))
+    run = uuid4().hex
 
     def count(batches):
-        definition, frequent = shared.value
-        model = SentencePieceProcessor(model_proto=definition)
-
-        @lru_cache(REMEMBERED)
-        def short(part: str) -> int:
-            return encoded_length(model, part)
-
-        def length(part: str) -> int:
-            return frequent.get(part) or (short(part) if len(part) <= LONGEST else encoded_length(model, part))
+        if run not in _lengths_of_worker:
+            _lengths_of_worker.clear()
+            _lengths_of_worker[run] = Lengths(shared.value[1], shared.value[0])
+        lengths = _lengths_of_worker[run]
 
         def tokens(text: str) -> int:
-            return sum(sum(map(length, some)) for some in parts(text)) if by_part else len(model.encode(text))
+            return sum(sum(map(lengths.__getitem__, some)) for some in parts(text)) if by_part else len(lengths.model.encode(text))
 
         for batch in batches:
             counts = pa.array([tokens(text.as_py()) for text in batch["text"]], pa.int64())
