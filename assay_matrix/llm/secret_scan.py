@@ -4,9 +4,9 @@ Three patterns catch values assigned to telling names, access key ids and
 long hexadecimal strings. Beyond them, a window slides over every long
 unbroken string of key characters and keeps the Shannon entropy of its
 content from running counts, so a step costs the same for any window size.
-Windows over the limit of the string's character class are joined into spans.
-Allow-listed strings (identifiers in canonical form, placeholders) are
-passed over by the entropy search; what the patterns find always stays.
+Windows over the limit of their character class are joined into spans. Windows
+that lie mostly in allow-listed parts (identifiers in canonical form, words,
+numbers, placeholders) are passed over; what the patterns find always stays.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from math import log2
+from string import hexdigits
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,47 +30,77 @@ HEX_DIGITS = re.compile(r"[0-9a-f]{32,}")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
-# Such a part of a longer candidate, as in a key with a prefix, has a limit of its own.
-SINGLE_CASE = re.compile(r"(?<![A-Za-z0-9])([a-z0-9]{%d,}|[A-Z0-9]{%d,})(?![A-Za-z0-9])" % (WINDOW, WINDOW))
-# Character class of a candidate, and the bits per character that a window
-# must reach. Letters of a single case leave fewer characters to choose from:
-# of random windows, 99 % reach 3.3 bits in base32 and with lower-case letters
-# and digits, where half stay below 3.8.
+# Bits per character that a window must reach, by the characters in it. Of
+# random windows of each class, 99 % do. Letters of one case alone, and digits
+# alone, never count: words run together and numbers look the same.
+HEX, ONE_CASE, LETTERS, TWO_CASES, SYMBOLS = range(5)
+LIMITS = (2.9, 3.2, 3.5, 3.6, 3.6)
+
+# What a span is called, by all its characters.
 CLASSES = (
-    ("entropy_hex", re.compile(r"[0-9a-fA-F]+"), 3.0),
-    ("entropy_alnum", re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.3),
-    ("entropy_alnum", re.compile(r"[A-Za-z0-9]+"), 3.8),
-    ("entropy_base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
+    ("entropy_hex", re.compile(r"[0-9a-fA-F]+")),
+    ("entropy_alnum", re.compile(r"[A-Za-z0-9]+")),
+    ("entropy_base64", re.compile(r"[A-Za-z0-9+/_=-]+")),
 )
 PATTERN_KINDS = ("assign", "access", "hex")
-KINDS = (*PATTERN_KINDS, *(name for name, _, _ in CLASSES))
+KINDS = (*PATTERN_KINDS, *(name for name, _ in CLASSES))
 
-# UUIDs, dates with times, lower-case names of words and numbers, placeholders.
+# UUIDs, dates with times, placeholders, and what names are made of: words, also
+# several run together with capitals, and numbers. Each pattern holds for a part
+# between separators or for several such parts.
 ALLOWED = (
     r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}",
     r"[0-9T_+-]+",
-    r"[a-z]+([_/-]([a-z]+|[0-9]*))+",
-    r"(?i:.*(example|placeholder|changeme|xxxxxx|000000|123456).*)",
+    r"(?i:[a-z0-9]*(example|placeholder|changeme|xxxxxx|000000|123456)[a-z0-9]*)",
+    r"[A-Z]{0,15}[a-z]*([A-Z][a-z]{2,})*[0-9]*",
+    r"[0-9]+([a-z]*|[A-Z]*)",
 )
 
 # A character enters before the oldest one leaves, so a count can exceed the window by one.
 _WEIGHT = [0.0, *(n * log2(n) for n in range(1, WINDOW + 2))]
 
 
-def random_stretches(text: str, least: float) -> Iterator[tuple[int, int]]:
-    """Maximal stretches covered by windows of at least ``least`` bits per character."""
+def _class_of(c: str) -> int:
+    return 0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3
+
+
+def _limit(kinds: list[int], hexadecimal: int, limits: tuple[float, ...]) -> float:
+    lower, upper, digits, symbols = kinds
+    if symbols:
+        return limits[SYMBOLS]
+    if not digits:
+        return limits[LETTERS] if lower and upper else float("inf")
+    if not lower and not upper:
+        return float("inf")
+    if hexadecimal == WINDOW:
+        return limits[HEX]
+    return limits[TWO_CASES if lower and upper else ONE_CASE]
+
+
+def random_stretches(text: str, limits: tuple[float, ...] = LIMITS, passed: frozenset[int] | set[int] = frozenset()) -> Iterator[tuple[int, int]]:
+    """Maximal stretches covered by windows that reach the limit of their characters.
+
+    Windows with more than half of their places in ``passed`` don't count.
+    """
     counts: dict[str, int] = {}
+    kinds, hexadecimal, allowed = [0, 0, 0, 0], 0, 0
     total, first, last = 0.0, -1, -1
     for i, c in enumerate(text):
         n = counts.get(c, 0)
         counts[c] = n + 1
         total += _WEIGHT[n + 1] - _WEIGHT[n]
+        kinds[_class_of(c)] += 1
+        hexadecimal += c in hexdigits
+        allowed += i in passed
         if i >= WINDOW:
             gone = text[i - WINDOW]
             n = counts[gone]
             counts[gone] = n - 1
             total -= _WEIGHT[n] - _WEIGHT[n - 1]
-        if i >= WINDOW - 1 and log2(WINDOW) - total / WINDOW >= least:
+            kinds[_class_of(gone)] -= 1
+            hexadecimal -= gone in hexdigits
+            allowed -= i - WINDOW in passed
+        if i >= WINDOW - 1 and 2 * allowed <= WINDOW and log2(WINDOW) - total / WINDOW >= _limit(kinds, hexadecimal, limits):
             if i - WINDOW + 1 > last:
                 if first >= 0:
                     yield first, last
@@ -86,19 +117,12 @@ def find_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX_DIGITS.finditer(text)]
     for m in CANDIDATE.finditer(text):
         s = m.group()
-        if s.isalpha() or s.isdigit() or allowed.fullmatch(s):
+        if s.isdigit() or s.isalpha() and (s.islower() or s.isupper()):
             continue
-        parts = [(p.start(), p.group()) for p in SINGLE_CASE.finditer(s) if p.group() != s]
-        seen: list[tuple[int, int]] = []
-        for start, part in [(0, s), *parts]:
-            if part.isalpha() or part.isdigit() or start and allowed.fullmatch(part):
-                continue
-            kind, least = next((k, bits) for k, (_, chars, bits) in enumerate(CLASSES) if chars.fullmatch(part))
-            for a, b in random_stretches(part, least):
-                a, b = a + start, b + start
-                if not any(first <= a and b <= last for first, last in seen):
-                    seen.append((a, b))
-                    found.append((a + m.start(), len(PATTERN_KINDS) + kind, b + m.start()))
+        passed = {i for p in allowed.finditer(s) for i in range(*p.span())}
+        for a, b in random_stretches(s, passed=passed):
+            kind = next(k for k, (_, chars) in enumerate(CLASSES) if chars.fullmatch(s[a:b]))
+            found.append((a + m.start(), len(PATTERN_KINDS) + kind, b + m.start()))
     return sorted(found)
 
 
@@ -110,7 +134,7 @@ def find_secrets(docs: DataFrame, allowed: tuple[str, ...] = ALLOWED) -> DataFra
     is found both ways. Every text is searched in full, row by row, so
     repeated rows and ids are no matter.
     """
-    pattern = "|".join(f"(?:{p})" for p in allowed) or r"(?!)"
+    pattern = rf"(?<![A-Za-z0-9])(?:{'|'.join(f'(?:{p})' for p in allowed) or '(?!)'})(?![A-Za-z0-9])"
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
     def search(batches):

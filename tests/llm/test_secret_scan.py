@@ -46,6 +46,35 @@ def test_random_strings_of_a_single_case(spark):
             assert find_secrets(rows).filter("size(spans) > 0").count() >= 485
 
 
+def test_random_strings_of_every_class(spark):
+    rng = random.Random(5)
+    small, large, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for letters in ("0123456789abcdef", small + digits, large + "234567", small + large, small + large + digits, small + large + digits + "+/", small + large + digits + "-_"):
+        for length in (20, 24, 40):
+            keys = ["".join(rng.choices(letters, k=length)) for _ in range(1000)]  # made up
+            rows = spark.createDataFrame(list(enumerate(keys)), "doc_id long, text string")
+            assert find_secrets(rows).filter("size(spans) > 0").count() >= 970, (letters, length)
+
+
+def test_ordinary_paths_are_no_secrets(spark):
+    rng = random.Random(6)
+    words = "content uploads image Annual report final draft thumb medium Photo archive images product blue shirt guide first steps src main java util README index assets static".split()
+
+    def part():
+        word = rng.choice(words)
+        return rng.choice([word, word, f"{word}{rng.randint(1, 99)}", str(rng.randint(1990, 2030)), f"{rng.randint(1, 12):02}", f"IMG_{rng.randint(10**7, 10**8)}", f"{word}{rng.choice(words).title()}", word.upper()])
+
+    paths = ["".join(part() + rng.choice("/-_/") for _ in range(rng.randint(4, 9))) for _ in range(1000)]
+    rows = spark.createDataFrame(list(enumerate(paths)), "doc_id long, text string")
+    assert find_secrets(rows).filter("size(spans) > 0").collect() == []
+
+
+def test_a_placeholder_hides_only_its_own_part(spark):
+    key = "Zk3f9Qx7Lm2Vb8Nc5Rt1Yw4"  # made up
+    text = f"see docs/example/{key} and docs/example/{key[:9]}EXAMPLE{key[9:]}"
+    assert [key in text[a:b] for _, a, b in spans(spark, text)] == [True]
+
+
 def test_running_counts_equal_entropy_of_each_window():
     text = "aaaaaaaaaaaaaaaaaaaaaaaa" + RANDOM + "abababababababababababab" + RANDOM[::-1]
     covered = set()
@@ -53,7 +82,7 @@ def test_running_counts_equal_entropy_of_each_window():
         w = text[i : i + WINDOW]
         if -sum(w.count(c) / WINDOW * log2(w.count(c) / WINDOW) for c in set(w)) >= 3.5:
             covered |= set(range(i, i + WINDOW))
-    assert {i for a, b in random_stretches(text, 3.5) for i in range(a, b)} == covered
+    assert {i for a, b in random_stretches(text, (3.5,) * 5) for i in range(a, b)} == covered
 
 
 def test_odd_rows(spark, tmp_dir):
