@@ -9,9 +9,18 @@ then meet all captures in one join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assay_matrix.llm.documents import stored
+from assay_matrix.llm.group_join import join_groups
+
+
+def _with_plain_host(address: Column) -> Column:
+    """An address without scheme, its host in small letters and without port and final dot; paths keep their case."""
+    host = F.regexp_replace(F.lower(F.regexp_extract(address, r"^([^/]*)", 1)), r"\.?(:[0-9]*)?$", "")
+    return F.concat(host, F.regexp_extract(address, r"^[^/]*(.*)", 1))
+
 
 def listing_periods(changes: DataFrame) -> DataFrame:
     """``entry, since, until`` for each period that an entry was listed; ``until`` is exclusive, null if still open.
@@ -24,7 +33,7 @@ def listing_periods(changes: DataFrame) -> DataFrame:
     entry = Window.partitionBy("entry").orderBy("changed_at", F.desc("listed"))
     return (
         changes.filter("entry is not null and changed_at is not null and listed is not null")
-        .select(F.lower("entry").alias("entry"), "changed_at", "listed").distinct()
+        .select(_with_plain_host(F.col("entry")).alias("entry"), "changed_at", "listed").distinct()
         .withColumn("until", F.lead("changed_at").over(entry))
         .filter("listed and (until is null or until > changed_at)")
         .select("entry", F.col("changed_at").alias("since"), "until")
@@ -35,13 +44,12 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """``captures`` with ``host``, ``blocked`` and the longest ``entry`` in force at ``fetched_at``.
 
     A domain entry covers its subdomains; an address entry covers that page
-    only. Captures without a usable ``url`` or a fetch time match nothing.
+    only. The case of a host and its final dot are no matter, that of a path is. Captures without a usable ``url`` or a fetch time match nothing.
     Columns of the three new names are replaced.
     """
-    bare = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^?#]*)", 1))
-    address = F.regexp_replace(bare, r"^([^/:]*):[0-9]*", "$1")
+    bare = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^?#]*)", 1)
     # The columns travel as one, so that none can clash with those used here.
-    whole = captures.drop("host", "blocked", "entry").select(F.struct("*").alias("capture"), address.alias("address"))
+    whole = captures.drop("host", "blocked", "entry").select(F.struct("*").alias("capture"), _with_plain_host(bare).alias("address"))
     rows = whole.withColumn("host", F.regexp_extract("address", r"^([^/]*)", 1))
 
     periods = listing_periods(changes)
@@ -54,6 +62,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
         .select("host", F.explode(endings).alias("entry"))
         .join(periods, "entry").groupBy("host").agg(F.collect_list(period).alias("by_host"))
     )
+    # One host may have much of all captures, so its number of rows goes along.
+    hosts = stored(rows.groupBy("host").agg(F.count(F.lit(1)).alias("n")).join(of_host, "host", "left"))
     of_page = periods.filter("contains(entry, '/')").groupBy("entry").agg(F.collect_list(period).alias("by_page")).withColumnRenamed("entry", "address")
 
     def in_force(rule):
@@ -61,7 +71,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     rules = F.concat(*(F.coalesce(c, F.array().cast("array<struct<length:int,entry:string,since:timestamp,until:timestamp>>")) for c in ("by_host", "by_page")))
     return (
-        rows.join(of_host, "host", "left").join(of_page, "address", "left")
+        join_groups(rows, hosts, "host").join(of_page, "address", "left")
         .withColumn("entry", F.array_max(F.filter(rules, in_force))["entry"])
         .select("capture.*", "host", F.col("entry").isNotNull().alias("blocked"), "entry")
     )

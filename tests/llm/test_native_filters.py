@@ -28,6 +28,13 @@ def test_captures_meet_the_lists_of_their_day(spark):
         assert (r.host, r.entry) == (host, max(hit, key=len, default=None)) and r.blocked == bool(hit)
 
 
+def test_hosts_ignore_case_and_final_dot_but_paths_do_not(spark):
+    changes = spark.createDataFrame([("A.org/Page", START, True), ("b.org", START, True), ("C.org.", START, True)], "entry string, changed_at timestamp, listed boolean")
+    urls = {"http://a.org/page": None, "http://A.ORG./Page": "a.org/Page", "http://b.org./x": "b.org", "http://www.C.org:80/Y": "c.org", "http://b.org.:8080": "b.org"}
+    got = judge_captures(spark.createDataFrame([(u, START) for u in urls], "url string, fetched_at timestamp"), changes)
+    assert {r.url: r.entry for r in got.collect()} == urls
+
+
 def test_odd_captures(spark):
     rows = [(None, START, 1), ("", START, 1), ("no address", START, 1), ("http://a.org/", None, 1), ("http://a.org/", START, 1), ("http://a.org/", START, 1)]
     captures = spark.createDataFrame(rows, "url string, fetched_at timestamp, blocked int")
@@ -48,6 +55,30 @@ def test_lines_of_many_sites_go(spark):
     assert (got[100].text, got[100].n_removed) == ("", 1) and got[None].text == "x"
 
 
+def test_lines_of_white_space_stay(spark):
+    text = "menu\r\n\r\n \t\n\x0b\nown"
+    docs = spark.createDataFrame([(i, f"{text}{i}", f"site{i}") for i in range(12)], "doc_id long, text string, source string")
+    assert {r.text for r in drop_shared_lines(docs).collect()} == {f"\r\n \t\n\x0b\nown{i}" for i in range(12)}
+
+
+def brute_force(rows, sites):
+    """Each row's text without the non-blank lines that enough sites show."""
+    spread = {}
+    for _, text, site in rows:
+        for line in (text or "").split("\n"):
+            spread.setdefault(line, set()).update([site] if site is not None else [])
+    return sorted((i, "\n".join(x for x in (text or "").split("\n") if not x.strip(" \t\r\x0b\x0c") or len(spread[x]) < sites)) for i, text, _ in rows)
+
+
+def test_lines_equal_brute_force(spark):
+    rng = random.Random(9)
+    lines = ["", " ", "\r", *(f"line {n}" for n in range(40))]
+    rows = [(i, "\n".join(lines[min(int(rng.expovariate(0.12)), len(lines) - 1)] for _ in range(rng.randint(0, 8))), rng.choice([None, *(f"s{n}" for n in range(14))])) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for sites in (3, 10):
+        assert sorted((r.doc_id, r.text) for r in drop_shared_lines(docs, sites=sites).collect()) == brute_force(rows, sites)
+
+
 def test_odd_lines(spark):
     got = drop_shared_lines(odd_docs(spark), sites=1)
     assert got.count() == odd_docs(spark).count() and "_id" in odd_docs(spark).columns
