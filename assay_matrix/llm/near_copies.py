@@ -251,7 +251,9 @@ def drop_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     """``docs`` with one document of each class, the one with the smallest ``doc_id``."""
     gone = stored(near_copy_classes(docs, similarity).filter("class_id < doc_id").select("doc_id").distinct())
     asked = may_be_among(gone)
-    left = docs.filter(asked).join(gone, "doc_id", "left_anti").select(docs.columns)
+    # The columns travel as one, whatever their names.
+    rows = docs.filter(asked).select("doc_id", F.struct("*").alias("row"))
+    left = rows.join(gone, "doc_id", "left_anti").select("row.*")
     return docs.filter(~asked).unionByName(left)
 
 

@@ -43,9 +43,8 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    names = [c for c in docs.columns if c not in ("shard", "slot")]
-    scattered = docs.select(
-        F.struct(*names).alias("row"),
+    scattered = docs.drop("shard", "slot").select(
+        F.struct("*").alias("row"),
         shard_of(F.col("doc_id"), shards, seed).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("bucket"),
     )

@@ -3,7 +3,7 @@
 import random
 
 # Column names that operators use for their own results or inside.
-CLASHES = "kept int, score double, digest string, rank int, row string, bucket long, shard string, n_lines int, place long, label int, group_size int, _id int, class_id string"
+CLASHES = "kept int, score double, digest string, rank int, row string, bucket long, shard string, n_lines int, place long, label int, group_size int, _id int, class_id string, `meta.url` string"
 
 
 def made_up_text(rng, n):
