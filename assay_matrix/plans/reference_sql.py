@@ -256,6 +256,13 @@ BULK_MATRIX_MEAN_SQL = _bulk_roster_matrix("avg(i)")
 BULK_MATRIX_RESTRICTED_SQL = _bulk_roster_matrix(
     "max(i)", "WHERE r.aid IN (SELECT aid FROM assays WHERE aid % 2 = 1)"
 )
+# The matrix of all records against that of the records retrieved before 2026.
+MATRIX_CHANGES_SQL = f"""
+SELECT list_id, pos, identifier, aid, o.value AS old_value, n.value AS new_value
+FROM ({_bulk_roster_matrix("max(i)", "WHERE r.retrieved_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'")}) o
+FULL JOIN ({BULK_ROSTER_MATRIX_SQL}) n USING (list_id, pos, identifier, aid)
+WHERE o.value IS DISTINCT FROM n.value"""
+
 # Most frequent code of a pair, ties to the higher code.
 CUSTOM_REDUCER_MATRIX_SQL = _bulk_roster_matrix(
     "(SELECT 0)"
@@ -402,6 +409,7 @@ REFERENCE_SQL = {
     "bulk_matrix_mean": BULK_MATRIX_MEAN_SQL,
     "bulk_matrix_restricted": BULK_MATRIX_RESTRICTED_SQL,
     "custom_reducer_matrix": CUSTOM_REDUCER_MATRIX_SQL,
+    "matrix_changes_since": MATRIX_CHANGES_SQL,
     "list_assay_counts": LIST_ASSAY_COUNTS_SQL,
     "roster_aligned_matrix": ROSTER_ALIGNED_MATRIX_SQL,
     "consensus_matrix": CONSENSUS_MATRIX_SQL,
