@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from assay_matrix.operators import counts, lookup, matrix, replicates, roster
 from assay_matrix.plans.records import MIN_ACTIVES
-from assay_matrix.session import checkpoint_root
+from assay_matrix.session import checkpoint_root, scratch_path
+from assay_matrix.sources.sinks import write_if_any
 from assay_matrix.sources.tables import records, roster_entries, synonyms
 
 ROW_COLUMNS = ("list_id", "pos", "identifier", "aid", "value")
@@ -91,8 +92,9 @@ def consensus_matrix(
 
 
 def roster_consensus_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Consensus matrix of every roster over assays with 10 or more positive texts."""
-    rows, _ = consensus_matrix(roster_entries(spark, folder), synonyms(spark, folder), records(spark, folder), MIN_ACTIVES)
+    """Consensus matrix of every roster over assays with 10 or more positive texts; saves the entries skipped, if any."""
+    rows, skipped = consensus_matrix(roster_entries(spark, folder), synonyms(spark, folder), records(spark, folder), MIN_ACTIVES)
+    write_if_any(skipped, scratch_path(spark, "consensus-skipped"), ["list_id", "pos"])
     return rows
 
 

@@ -16,8 +16,9 @@ from assay_matrix.functions.codes import DOCUMENTED_LABELS, strict_code
 from assay_matrix.functions.text import clean_text
 from assay_matrix.operators import counts, matrix, replicates, roster
 from assay_matrix.plans.records import MIN_ACTIVES
-from assay_matrix.session import checkpoint_root
+from assay_matrix.session import checkpoint_root, scratch_path
 from assay_matrix.sources import responses as rs
+from assay_matrix.sources.sinks import write_if_any
 from assay_matrix.sources.tables import responses, roster_entries
 
 TEXT_KEY = ("list_id", "identifier")
@@ -40,16 +41,25 @@ def classified(resp: DataFrame, materialize: bool = False) -> DataFrame:
     return out
 
 
+def malformed(cls: DataFrame) -> DataFrame:
+    return cls.filter(F.col("class") == rs.MALFORMED).select("request_id", "list_id", "identifier", "attempt", "detail")
+
+
+def _quarantine(cls: DataFrame) -> None:
+    """Save malformed responses with the problem found, if there are any."""
+    write_if_any(malformed(cls), scratch_path(cls.sparkSession, "response-quarantine"), ["request_id"])
+
+
 def response_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Class and record count of every stored response."""
-    return classified(responses(spark, folder)).select("request_id", "list_id", "attempt", "class", "n_records")
+    """Class and record count of every stored response; malformed ones are saved with their problem."""
+    cls = classified(responses(spark, folder), materialize=True)
+    _quarantine(cls)
+    return cls.select("request_id", "list_id", "attempt", "class", "n_records")
 
 
 def quarantined_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed responses with the problem found, for inspection and re-fetch."""
-    return classified(responses(spark, folder)).filter(F.col("class") == rs.MALFORMED).select(
-        "request_id", "list_id", "identifier", "attempt", "detail"
-    )
+    return malformed(classified(responses(spark, folder)))
 
 
 def response_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,22 +124,25 @@ def list_records_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def skipped_from_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """Roster entries without a usable response, with the reason."""
-    cls = classified(responses(spark, folder))
-    outcome = entry_outcomes(cls)
-    clean = _clean_entries(spark, folder)
+def skipped_entries(clean: DataFrame, cls: DataFrame) -> DataFrame:
     return (
-        clean.join(outcome, list(TEXT_KEY), "left")
+        clean.join(entry_outcomes(cls), list(TEXT_KEY), "left")
         .filter(F.col("used_request").isNull())
         .select("list_id", "pos", "identifier", F.coalesce("reason", F.lit(rs.TRANSPORT)).alias("reason"))
     )
 
 
+def skipped_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Roster entries without a usable response, with the reason."""
+    return skipped_entries(_clean_entries(spark, folder), classified(responses(spark, folder)))
+
+
 def consensus_matrix_from_responses(spark: SparkSession, folder: str, min_actives: int = MIN_ACTIVES) -> DataFrame:
-    """Consensus matrix of every roster built from the stored responses."""
+    """Consensus matrix of every roster built from the stored responses; saves skipped entries and malformed responses."""
     cls = classified(responses(spark, folder), materialize=True)
     clean = _clean_entries(spark, folder)
+    _quarantine(cls)
+    write_if_any(skipped_entries(clean, cls), scratch_path(spark, "response-skipped"), ["list_id", "pos"])
     used = entry_outcomes(cls).filter(F.col("used_request").isNotNull()).join(
         clean.select(*TEXT_KEY).distinct(), list(TEXT_KEY), "left_semi"
     )
