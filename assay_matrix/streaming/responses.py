@@ -2,8 +2,7 @@
 
 Two queries share the response stream: malformed responses go to a
 quarantine folder (an append-only file sink, exactly once), and the latest
-response per list, trimmed identifier and attempt is kept in state and
-upserted into a stored table.
+response per list, trimmed identifier and attempt goes to a stored table.
 """
 
 from __future__ import annotations
@@ -13,13 +12,13 @@ from pyspark.sql import functions as F
 
 from assay_matrix.functions.text import clean_text
 from assay_matrix.sources import responses as rs
-from assay_matrix.streaming.store import EpochTable, upsert_stream
+from assay_matrix.streaming.store import EpochTable, append_stream
 
 RESPONSE_SCHEMA = (
     "request_id long, list_id long, identifier string, namespace string, attempt int, status int, "
     "body string, fetched_at timestamp"
 )
-EFFECTIVE_SCHEMA = "list_id long, identifier string, attempt int, request_id long, class string"
+EFFECTIVE_SCHEMA = "list_id long, identifier string, attempt int, latest struct<fetched_at: timestamp, request_id: long, class: string>"
 
 
 def response_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 10) -> DataFrame:
@@ -51,11 +50,9 @@ def _classify_batches(batches):
         )
 
 
-def effective_updates(classified: DataFrame) -> DataFrame:
-    latest = F.struct("fetched_at", "request_id")
-    return classified.groupBy("list_id", "identifier", "attempt").agg(
-        F.max_by(F.struct("request_id", "class"), latest).alias("_e")
-    ).select("list_id", "identifier", "attempt", "_e.request_id", "_e.class")
+def combine_effective(rows: DataFrame) -> DataFrame:
+    """The latest response counts; of several at one time, the one with the highest ``request_id``."""
+    return rows.groupBy("list_id", "identifier", "attempt").agg(F.max("latest").alias("latest"))
 
 
 def run_response_status(
@@ -70,6 +67,10 @@ def run_response_status(
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()
-    table = EpochTable(spark, store_path, ("list_id", "identifier", "attempt"), EFFECTIVE_SCHEMA)
-    upsert_stream(effective_updates(classified), table, f"{checkpoint.rstrip('/')}/effective")
+    table = EpochTable(
+        spark, store_path, ("list_id", "identifier", "attempt"), EFFECTIVE_SCHEMA, combine_effective,
+        lambda t: t.select("list_id", "identifier", "attempt", "latest.request_id", "latest.class"),
+    )
+    latest = F.struct("fetched_at", "request_id", "class").alias("latest")
+    append_stream(classified.select("list_id", "identifier", "attempt", latest), table, f"{checkpoint.rstrip('/')}/effective")
     return table

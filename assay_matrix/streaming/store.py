@@ -1,9 +1,9 @@
-"""A stored, keyed table that is upserted one epoch at a time.
+"""A stored, keyed table that grows one epoch at a time.
 
-Each upsert writes only the rows it changes, as a new epoch:
-``<path>/epoch=<n>/run=<id>/`` (Parquet, committed by Spark with a
-``_SUCCESS`` marker). The current table is, per key, the row of the highest
-committed epoch. Writing an epoch again (a replayed micro-batch) adds a new
+Each epoch writes only what is new: ``<path>/epoch=<n>/run=<id>/`` (Parquet,
+committed by Spark with a ``_SUCCESS`` marker). Readers combine a key's rows
+from all epochs, by the rule given or by taking the latest one; so adding an
+epoch never reads the table, and costs the same however large it is. Writing an epoch again (a replayed micro-batch) adds a new
 run folder with the same rows; readers use one committed run per epoch, so
 replays are harmless, and nothing is ever deleted or overwritten.
 """
@@ -11,17 +11,25 @@ replays are harmless, and nothing is ever deleted or overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 class EpochTable:
-    def __init__(self, spark: SparkSession, path: str, keys: tuple[str, ...], schema: str):
+    """``combine`` makes one row per key from any rows of the table; ``result`` is what ``current`` shows of those."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: tuple[str, ...], schema: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None, result: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = tuple(keys)
         self.schema = schema
+        self.combine = combine
+        self.result = result
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -58,7 +66,7 @@ class EpochTable:
         """
         last = self.last_epoch()
         if last >= 0:
-            self.current(last).write.mode("errorifexists").parquet(f"{self.path}/snapshot={last}/run={uuid.uuid4().hex}")
+            self._combined(last).write.mode("errorifexists").parquet(f"{self.path}/snapshot={last}/run={uuid.uuid4().hex}")
         return last
 
     def last_epoch(self) -> int:
@@ -84,24 +92,28 @@ class EpochTable:
         epoch = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:epoch|snapshot)=([0-9]+)/run=", 1).cast("long")
         return df.select("*", epoch.alias("_epoch"))
 
-    def current(self, max_epoch: int | None = None, chosen: dict[int, str] | None = None) -> DataFrame:
-        """Per key, the row of the highest committed epoch (up to ``max_epoch``)."""
+    def _combined(self, max_epoch: int | None = None, chosen: dict[int, str] | None = None) -> DataFrame:
         h = self.history(max_epoch, chosen)
+        if self.combine:
+            return self.combine(h)
         values = [c for c in self.spark.createDataFrame([], self.schema).columns if c not in self.keys]
         latest = h.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("_epoch")).alias("_v"))
         return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
+    def current(self, max_epoch: int | None = None, chosen: dict[int, str] | None = None) -> DataFrame:
+        """The table as of the highest committed epoch (up to ``max_epoch``)."""
+        return self.result(self._combined(max_epoch, chosen))
+
 
-def upsert_stream(updates: DataFrame, table: EpochTable, checkpoint: str, available_now: bool = True, max_wait: float | None = None):
-    """Run an update-mode streaming query whose micro-batches upsert ``table``.
+def append_stream(rows: DataFrame, table: EpochTable, checkpoint: str, available_now: bool = True, max_wait: float | None = None):
+    """Run a streaming query whose micro-batches each add an epoch to ``table``, combined within the batch.
 
-    With ``available_now`` the query processes what has arrived and stops;
-    the checkpoint lets the next run resume where this one ended.
+    The query keeps no state: what earlier batches held is in the table. With
+    ``available_now`` it processes what has arrived and stops; the checkpoint
+    lets the next run resume where this one ended.
     """
-    w = (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, epoch: table.write_epoch(df, epoch))
+    w = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, epoch: table.write_epoch(table.combine(df), epoch)
     )
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     q = w.start()

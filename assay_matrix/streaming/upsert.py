@@ -1,10 +1,11 @@
-"""Bulk cells kept in a stored table, merged one delivery file (or batch of files) at a time.
+"""Bulk cells kept in a stored table, to which delivery files are added one (or several) at a time.
 
 The table remembers which delivery files (``batch_id``) it has applied, in
 the same epoch as the cells they changed, so a file delivered again is
 skipped and a restarted merge resumes from the last committed epoch. Every
 combining rule is a maximum (value, any-active, last file, update time), so
-the order in which files are merged does not change the table.
+the order in which files are merged does not change the table, and a merge
+writes the new files' cells without reading those stored before.
 """
 
 from __future__ import annotations
@@ -21,10 +22,17 @@ CELLS_SCHEMA = "cid long, aid long, value double, any_active boolean, last_file
 FILES_SCHEMA = "batch_id long, cells_run string"
 
 
+def combine_cells(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("cid", "aid").agg(
+        F.max("value").alias("value"), F.bool_or("any_active").alias("any_active"),
+        F.max("last_file").alias("last_file"), F.max("updated_at").alias("updated_at"),
+    )
+
+
 class FileCellTable:
     def __init__(self, spark: SparkSession, path: str):
         base = path.rstrip("/")
-        self.cells = EpochTable(spark, f"{base}/cells", ("cid", "aid"), CELLS_SCHEMA)
+        self.cells = EpochTable(spark, f"{base}/cells", ("cid", "aid"), CELLS_SCHEMA, combine_cells)
         self.files = EpochTable(spark, f"{base}/files", ("batch_id",), FILES_SCHEMA)
 
     def applied_files(self) -> DataFrame:
@@ -49,26 +57,15 @@ class FileCellTable:
         if new_files.isEmpty():
             return -1
         code = inclusive_code("outcome")
-        fresh = (
-            pending.filter(F.col("cid").isNotNull())
-            .groupBy("cid", "aid")
-            .agg(
-                F.max(code).cast("double").alias("value"),
-                F.bool_or(code == 1).alias("any_active"),
-                F.max("batch_id").alias("last_file"),
-                F.max("retrieved_at").alias("updated_at"),
+        fresh = combine_cells(
+            pending.filter(F.col("cid").isNotNull()).select(
+                "cid", "aid", code.cast("double").alias("value"), (code == 1).alias("any_active"),
+                F.col("batch_id").alias("last_file"), F.col("retrieved_at").alias("updated_at"),
             )
         )
-        touched = self._cells().join(fresh.select("cid", "aid"), ["cid", "aid"], "left_semi")
-        merged = fresh.unionByName(touched).groupBy("cid", "aid").agg(
-            F.max("value").alias("value"),
-            F.bool_or("any_active").alias("any_active"),
-            F.max("last_file").alias("last_file"),
-            F.max("updated_at").alias("updated_at"),
-        )
         epoch = last + 1
         # Cells first, files second: the merge counts once its file list,
         # which names the run of cells, is written.
-        run = self.cells.write_epoch(merged, epoch)
+        run = self.cells.write_epoch(fresh, epoch)
         self.files.write_epoch(new_files.withColumn("cells_run", F.lit(run)), epoch)
         return epoch

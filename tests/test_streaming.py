@@ -123,3 +123,26 @@ def test_response_stream_quarantines_and_keeps_latest(spark, tmp_dir):
     q = spark.read.parquet(f"{tmp_dir}/quarantine").collect()
     assert [(r["request_id"], r["identifier"]) for r in q] == [(3, "12")]
     assert "fields" in q[0]["detail"]
+
+
+def test_a_merge_writes_only_the_new_files_cells(spark, tmp_dir):
+    recs, files = deliveries(spark)
+    table = FileCellTable(spark, f"{tmp_dir}/t")
+    for b in (1, 3):
+        table.apply(recs.filter(F.col("batch_id") == b))
+    written = table.cells.history().groupBy("_epoch").count().collect()
+    assert {r["_epoch"]: r["count"] for r in written} == {0: 2, 1: len(files[3])}
+    before = sorted(map(tuple, table.current().collect()))
+    table.cells.compact()
+    assert sorted(map(tuple, table.cells.current().collect())) == before
+
+
+def test_streams_keep_no_state(spark, tmp_dir):
+    import os
+
+    recs, _ = deliveries(spark)
+    for b in (1, 2):
+        write_file(recs, f"{tmp_dir}/in", b)
+    for n, run in enumerate((cells.run_bulk_cells, cells.run_consensus_cells, cells.run_active_counts)):
+        run(spark, f"{tmp_dir}/in", f"{tmp_dir}/store{n}", f"{tmp_dir}/ck{n}", 1)
+        assert "commits" in os.listdir(f"{tmp_dir}/ck{n}") and "state" not in os.listdir(f"{tmp_dir}/ck{n}")
