@@ -49,7 +49,8 @@ def test_restricted_records_are_saved(spark, run):
 
 def test_dump_matrix_is_saved_in_order(spark, run):
     cells, saved = run(runs.bulk_matrix_cells)
-    wide = [r.value.split(",") for r in spark.read.text(saved("bulk-matrix") + "/matrix").collect()]
+    text = "".join(open(part).read() for part in sorted(glob.glob(saved("bulk-matrix") + "/matrix/part-*")))
+    wide = [line.split(",") for line in text.splitlines()]
     header, body = wide[0], wide[1:]
     assert header[0] == "cid" and [int(a) for a in header[1:]] == sorted({r.aid for r in cells.collect()})
     assert [int(r[0]) for r in body] == sorted({r.cid for r in cells.collect()})
