@@ -1,8 +1,8 @@
 """Custom replicate reducers (grouped-aggregate pandas UDFs).
 
 A reducer receives the codes of one compound-assay pair as a pandas Series
-and returns one number. Spark runs it per group after the shuffle on the
-pair key, so each call sees only one pair's handful of replicates.
+and returns one number, whatever their order. It runs once for all pairs with
+equally many codes of each kind.
 """
 
 from __future__ import annotations

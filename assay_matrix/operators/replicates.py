@@ -120,32 +120,45 @@ def resolve_consensus_as_written(
     )
 
 
-def _named_reducer_column(how: str, code: str, order: Sequence[str]) -> Column:
-    c = F.col(code)
-    table = {
-        "max": lambda: F.max(c),
-        "min": lambda: F.min(c),
-        "sum": lambda: F.sum(c),
-        "mean": lambda: F.avg(c),
-        "median": lambda: F.median(c),
-        "count": lambda: F.count(c),
-        "first": lambda: F.min_by(c, order_key(order)),
-        "last": lambda: F.max_by(c, order_key(order)),
-        "prod": lambda: F.product(c),
-        "nunique": lambda: F.count_distinct(c),
-        "std": lambda: F.stddev_samp(c),
-        "var": lambda: F.var_samp(c),
+def code_counts(code: str = "inclusive_code") -> tuple[Column, Column, Column]:
+    """How many replicates have the codes -1, 0 and 1: all that a reducer needs which ignores their order."""
+    return tuple(F.count_if(F.col(code) == n) for n in (-1, 0, 1))
+
+
+def reduced(how: str, counts: tuple[Column, Column, Column]) -> Column:
+    """The named reducer's value for so many codes of -1, 0 and 1."""
+    low, none, high = counts
+    n = low + none + high
+    total, squares = high - low, high + low
+
+    def ranked(k):
+        return F.when(k < low, -1).when(k < low + none, 0).otherwise(1)
+
+    variance = F.when(n > 1, (squares - total * total / n) / (n - 1))
+    values = {
+        "max": lambda: F.when(high > 0, 1).when(none > 0, 0).otherwise(-1),
+        "min": lambda: F.when(low > 0, -1).when(none > 0, 0).otherwise(1),
+        "sum": lambda: total,
+        "mean": lambda: total / n,
+        "median": lambda: (ranked(F.floor((n - 1) / 2)) + ranked(F.floor(n / 2))) / 2,
+        "count": lambda: n,
+        "prod": lambda: F.when(none > 0, 0).when(low % 2 == 1, -1).otherwise(1),
+        "nunique": lambda: sum((c > 0).cast("int") for c in counts),
+        "std": lambda: F.sqrt(variance),
+        "var": lambda: variance,
     }
-    if how not in table:
-        raise ValueError(f"unknown reducer {how!r}; named reducers are {sorted(table)}")
-    return table[how]()
+    return values[how]().cast("double")
 
 
-def _named_reducer(how: str, code: str, order: Sequence[str]) -> Column:
-    return _named_reducer_column(how, code, order).cast("double")
+REDUCERS = ("max", "min", "sum", "mean", "median", "count", "first", "last", "prod", "nunique", "std", "var")
 
 
-REDUCERS = ("max", "min", "sum", "mean", "median", "count", "first", "last", "prod", "nunique", "std", "var")
+def _named_reducer(how: str, code: str, order: Sequence[str]) -> Column:
+    if how not in REDUCERS:
+        raise ValueError(f"unknown reducer {how!r}; named reducers are {sorted(REDUCERS)}")
+    if how in ("first", "last"):
+        return (F.min_by if how == "first" else F.max_by)(code, order_key(order)).cast("double")
+    return reduced(how, code_counts(code))
 
 
 def merge_replicates(
@@ -174,48 +187,50 @@ def merge_replicates_udf(
 ) -> DataFrame:
     """Bulk cells with a grouped-aggregate pandas UDF as the reducer.
 
-    Such a UDF cannot share an aggregate with built-in functions, so the
-    any-active flag is computed by a second aggregate on the same key and
-    joined on; both sides are hash-partitioned on the pair key, so the join
-    adds no further shuffle of the records.
+    Pairs with equally many codes of each kind get the same value, as long as
+    the reducer ignores the order of its input, which Spark doesn't promise
+    anyway. So it runs once for each distinct set of counts, of which there
+    are few, and the pairs look their value up.
     """
-    pair = [*keys, "aid"]
-    values = coded.groupBy(*pair).agg(reducer(F.col(code)).cast("double").alias("value"))
-    flags = coded.groupBy(*pair).agg(F.bool_or(F.col(code) == 1).alias("any_active"))
-    return values.join(flags, pair, "inner")
+    low, none, high = code_counts(code)
+    kinds = ["_low", "_none", "_high"]
+    cells = coded.groupBy(*keys, "aid").agg(low.alias("_low"), none.alias("_none"), high.alias("_high"))
+    codes = F.concat(*(F.array_repeat(F.lit(n), F.col(kind).cast("int")) for n, kind in zip((-1, 0, 1), kinds, strict=True)))
+    values = cells.select(*kinds).distinct().select(*kinds, F.explode(codes).alias(code)).groupBy(*kinds).agg(reducer(F.col(code)).cast("double").alias("value"))
+    return cells.join(values, kinds).select(*keys, "aid", "value", (F.col("_high") > 0).alias("any_active"))
 
 
-def _over_pair(how: str, code: str, order: Sequence[str], pair) -> Column:
-    if how == "nunique":  # distinct counts have no window form
-        return F.size(F.collect_set(code).over(pair)).cast("double")
-    return _named_reducer_column(how, code, order).over(pair).cast("double")
+def _with_reduced(coded: DataFrame, named: dict[str, str], keys: Sequence[str], code: str, order: Sequence[str]) -> DataFrame:
+    """Every record with its pair's value under the reducers ``named`` by their new columns; one window serves all."""
+    pair = Window.partitionBy(*keys, "aid")
+    kinds = ["_low", "_none", "_high"]
+    ordered = {c: how for c, how in named.items() if how in ("first", "last")}
+    counted = coded.select(
+        "*",
+        *(n.over(pair).alias(kind) for n, kind in zip(code_counts(code), kinds, strict=True)),
+        *((F.min_by if how == "first" else F.max_by)(code, order_key(order)).over(pair).cast("double").alias(f"_{how}") for how in ordered.values()),
+    )
+    counts = tuple(map(F.col, kinds))
+    return counted.select(*coded.columns, *(F.col(f"_{how}").alias(c) if c in ordered else reduced(how, counts).alias(c) for c, how in named.items()))
 
 
 def annotate_replicates(coded: DataFrame, how: str = "mean", keys: Sequence[str] = ("cid",), code: str = "inclusive_code", order: Sequence[str] = RECORD_ORDER) -> DataFrame:
     """Every record with its pair's merged value (by any named reducer) and its pair maximum."""
-    pair = Window.partitionBy(*keys, "aid")
-    return coded.withColumn("merged", _over_pair(how, code, order, pair)).withColumn("pair_max", F.max(code).over(pair).cast("int"))
+    return _with_reduced(coded, {"merged": how, "pair_max": "max"}, keys, code, order).withColumn("pair_max", F.col("pair_max").cast("int"))
 
 
 def annotate_all_reducers(coded: DataFrame, keys: Sequence[str] = ("cid",), code: str = "inclusive_code", order: Sequence[str] = RECORD_ORDER) -> DataFrame:
-    """Every record with a column for each named reducer of its pair; one shuffle serves all."""
-    pair = Window.partitionBy(*keys, "aid")
-    return coded.select("*", *(_over_pair(how, code, order, pair).alias(f"pair_{how}") for how in REDUCERS))
+    """Every record with a column for each named reducer of its pair."""
+    return _with_reduced(coded, {f"pair_{how}": how for how in REDUCERS}, keys, code, order)
 
 
 def replicate_summary(coded: DataFrame, keys: Sequence[str] = ("cid",), code: str = "inclusive_code", order: Sequence[str] = RECORD_ORDER) -> DataFrame:
     """Every named reducer at once, per pair, over one code column."""
-    c = F.col(code)
+    names = {"min": "min", "max": "max", "sum": "total", "mean": "mean", "median": "median", "first": "first", "last": "last"}
+    spread = {"std": "std", "var": "variance"}
     return coded.groupBy(*keys, "aid").agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.min(c).cast("double").alias("min"),
-        F.max(c).cast("double").alias("max"),
-        F.sum(c).cast("double").alias("total"),
-        F.avg(c).cast("double").alias("mean"),
-        F.median(c).cast("double").alias("median"),
-        F.min_by(c, order_key(order)).cast("double").alias("first"),
-        F.max_by(c, order_key(order)).cast("double").alias("last"),
-        F.count_distinct(c).alias("n_distinct"),
-        F.stddev_samp(c).cast("double").alias("std"),
-        F.var_samp(c).cast("double").alias("variance"),
+        *(_named_reducer(how, code, order).alias(name) for how, name in names.items()),
+        _named_reducer("nunique", code, order).cast("long").alias("n_distinct"),
+        *(_named_reducer(how, code, order).alias(name) for how, name in spread.items()),
     )
