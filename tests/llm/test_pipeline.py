@@ -18,7 +18,7 @@ def test_each_stage_takes_out_what_it_should(spark, tmp_dir):
     good = [made_up_text(rng, 120) for _ in range(120)]
     rows = list(enumerate(good)) + [(200 + i, "$$ ## %% " * 30 + str(i)) for i in range(60)]
     rows += [(300, good[0]), (301, good[1] + " one more"), (302, f"{good[2]} {made_up_text(random.Random(77), 30)}")]
-    labels = [(i, int(i < 200), 0) for i, _ in rows]
+    labels = [(i, int(not 200 <= i < 300), 0) for i, _ in rows]
     docs = spark.createDataFrame([(i, t, "site") for i, t in rows], "doc_id long, text string, source string")
     store(spark, tmp_dir, docs, labels)
     left = docs
