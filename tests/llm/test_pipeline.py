@@ -9,7 +9,7 @@ def store(spark, folder, docs, labels=()):
     docs.write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(list(labels), "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     passage = made_up_text(random.Random(77), 30)
-    spark.createDataFrame([("item", passage), (None, None)], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, passage), (None, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return passage
 
 
