@@ -379,6 +379,45 @@ x AS (SELECT p.l, p.r, c.cid,
       FROM pairs p JOIN kc c ON c.aid = p.l OR c.aid = p.r GROUP BY ALL)
 SELECT l AS "left", r AS "right", sqrt(sum((va - vb) * (va - vb))) AS distance FROM x GROUP BY ALL"""
 
+# Texts are converted by the synonym table alone; compounds without records stay.
+CONVERTED_PROFILE_SQL = f"""
+WITH {_CLEAN},
+texts AS (SELECT DISTINCT list_id, id_type, identifier FROM clean WHERE id_type IN ('name', 'inchikey', 'smiles')),
+direct AS (SELECT DISTINCT t.list_id, t.identifier, s.cid FROM texts t JOIN compound_synonyms s USING (id_type, identifier)),
+named AS (
+  SELECT * FROM direct
+  UNION ALL
+  SELECT DISTINCT t.list_id, t.identifier, s.cid
+  FROM texts t JOIN compound_synonyms s ON t.id_type = 'name' AND s.id_type = 'name' AND s.identifier = 'CAS-' || t.identifier
+  WHERE NOT EXISTS (SELECT 1 FROM direct d WHERE d.list_id = t.list_id AND d.identifier = t.identifier)),
+cells AS (
+  SELECT n.list_id, n.cid, r.aid, max({_INCL}) AS v
+  FROM (SELECT DISTINCT list_id, cid FROM named) n JOIN assay_results r USING (cid) GROUP BY ALL),
+kept AS (SELECT list_id, aid FROM cells WHERE v = 1 GROUP BY ALL HAVING count(*) >= 10)
+SELECT c.list_id, c.pos, c.identifier, n.cid, k.aid, CAST(coalesce(x.v, 0) AS DOUBLE) AS value
+FROM clean c JOIN named n USING (list_id, identifier) JOIN kept k USING (list_id)
+LEFT JOIN cells x ON x.list_id = c.list_id AND x.cid = n.cid AND x.aid = k.aid"""
+
+MATRIX_FROM_LABELS_SQL = f"""
+WITH labels AS ({ASSAY_MAJOR_PROFILES_SQL}),
+kept AS (SELECT list_id, aid FROM labels WHERE label = 'Active' GROUP BY ALL HAVING count(*) >= 10)
+SELECT list_id, identifier, aid, CAST(CASE label WHEN 'Active' THEN 1 WHEN 'Inactive' THEN -1 ELSE 0 END AS DOUBLE) AS value
+FROM labels JOIN kept USING (list_id, aid)"""
+
+# Every asked compound against every other one.
+NEAREST_PROFILES_SQL = f"""
+WITH {_CLEAN}, {_CID_ENTRIES}, {_BULK_DUMP_CELLS},
+kept AS (SELECT aid FROM cells GROUP BY aid HAVING count(*) FILTER (WHERE a) >= 10),
+kc AS (SELECT cid, aid, value FROM cells WHERE aid IN (SELECT aid FROM kept)),
+norms AS (SELECT cid, sum(value * value) AS n FROM kc GROUP BY cid),
+asked AS (SELECT * FROM norms WHERE cid IN (SELECT cid FROM ent)),
+dots AS (SELECT a.cid AS q, b.cid AS c, sum(a.value * b.value) AS d
+         FROM kc a JOIN kc b USING (aid) WHERE a.value <> 0 AND b.value <> 0 AND a.cid IN (SELECT cid FROM asked) GROUP BY ALL)
+SELECT a.cid, CAST(row_number() OVER w AS INTEGER) AS rank, b.cid AS neighbour_cid, sqrt(a.n + b.n - 2 * coalesce(d.d, 0)) AS distance
+FROM asked a JOIN norms b ON a.cid <> b.cid LEFT JOIN dots d ON d.q = a.cid AND d.c = b.cid
+WINDOW w AS (PARTITION BY a.cid ORDER BY a.n + b.n - 2 * coalesce(d.d, 0), b.cid)
+QUALIFY row_number() OVER w <= 10"""
+
 # Queries answered by each statement above.
 REFERENCE_SQL = {
     "encoded_outcomes": ENCODED_OUTCOMES_SQL,
@@ -420,4 +459,7 @@ REFERENCE_SQL = {
     "compound_distances": COMPOUND_DISTANCES_SQL,
     "assay_distances": ASSAY_DISTANCES_SQL,
     "dump_assay_distances": DUMP_ASSAY_DISTANCES_SQL,
+    "converted_profile_run": CONVERTED_PROFILE_SQL,
+    "matrix_from_assay_major_file": MATRIX_FROM_LABELS_SQL,
+    "nearest_profiles": NEAREST_PROFILES_SQL,
 }
