@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -41,14 +42,14 @@ def made_up_tables():
     return docs, items
 
 
-@pytest.mark.parametrize("part_bytes", [8 << 20, 1000])
-def test_equals_brute_force(spark, monkeypatch, part_bytes):
-    monkeypatch.setattr(benchmark_passages, "PART_BYTES", part_bytes)
+@pytest.mark.parametrize("sent_bytes", [benchmark_passages.SENT_BYTES, 1000])
+def test_equals_brute_force(spark, monkeypatch, sent_bytes):
+    monkeypatch.setattr(benchmark_passages, "SENT_BYTES", sent_bytes)
     rows, items = made_up_tables()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    m = benchmark_matches(benchmark)
-    got = docs.select("doc_id", "text", m.alias("m")).select("text", "m.n_words", words_hit(F.col("m.runs")).alias("n"), "m.items").collect()
+    found = benchmark_matches(docs, benchmark)
+    got = found.select("row.text", "matches.n_words", words_hit(F.col("matches.runs")).alias("n"), "matches.items").collect()
     assert len(got) == len(rows)
     for r in got:
         assert (r.n_words, r.n, list(r["items"])) == brute_force(r.text, items)
@@ -59,6 +60,27 @@ def test_equals_brute_force(spark, monkeypatch, part_bytes):
         assert len(split(r.text)) <= len(split(before)) - brute_force(before, items)[1]
 
 
+def test_false_alarms_of_a_full_bitmap_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(benchmark_passages, "SENT_BYTES", 0)
+    monkeypatch.setattr(benchmark_passages, "BITMAP_BITS", 7)
+    rows, items = made_up_tables()
+    docs = spark.createDataFrame(rows + rows[20:40] * 3, "doc_id long, text string")
+    found = benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string"))
+    got = found.groupBy("row.doc_id", "row.text", "matches.items").count().filter("doc_id >= 99").collect()
+    assert {r.doc_id: list(r["items"]) for r in got} == {i: brute_force(t, items)[2] for i, t in rows if (i or 0) >= 99}
+    assert sum(r["count"] for r in got) == sum((i or 0) >= 99 for i, _ in rows + rows[20:40] * 3)
+
+
+@pytest.mark.parametrize("sent_bytes", [benchmark_passages.SENT_BYTES, 0])
+def test_report_lists_items(spark, tmp_dir, monkeypatch, sent_bytes):
+    monkeypatch.setattr(benchmark_passages, "SENT_BYTES", sent_bytes)
+    spark.createDataFrame([(1, "see One, two!"), (2, "one three"), (3, None)], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    spark.createDataFrame([(10, "one two"), (9, "two"), (8, "four")], "item_id long, text string").write.parquet(f"{tmp_dir}/benchmark.parquet")
+    got = {r.doc_id: r for r in benchmark_passages.benchmark_overlap(spark, tmp_dir).collect()}
+    assert got[1][1:] == (3, 2, 2, hashlib.sha256(b"10,9").hexdigest(), True)
+    assert [got[i][1:] for i in (2, 3)] == [(n, 0, 0, hashlib.sha256(b"").hexdigest(), False) for n in (2, 0)]
+
+
 def test_other_columns_stay(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = odd_docs(spark)
