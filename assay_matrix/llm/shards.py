@@ -34,16 +34,12 @@ def shard_of(doc_id: Column, shards: int, seed: int = SEED) -> Column:
     return F.array_max(F.array(*draws))["shard"]
 
 
-def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """``docs`` with a ``shard`` and a ``slot`` for each row, slots running from 0 without gaps.
-
-    Columns of those names are replaced. Rows that share a ``doc_id``, or have
-    none, share a shard.
-    """
+def _shuffled(docs: DataFrame, shards: int = SHARDS, seed: int = SEED, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+    """Each row of ``docs`` as ``row``, with its ``shard``, ``slot`` and ``bucket``; a task holds whole buckets."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 16
     total = docs.agg(F.sum(size)).first()[0] or 0
     buckets = max(1, -(-total // (shards * bucket_bytes)))
-    scattered = docs.drop("shard", "slot").select(
+    scattered = docs.select(
         F.struct("*").alias("row"),
         shard_of(F.col("doc_id"), shards, seed).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(buckets)).alias("bucket"),
@@ -59,17 +55,34 @@ def shuffle_into_shards(docs: DataFrame, shards: int = SHARDS, seed: int = SEED,
         rows = rows.take(np.lexsort((rows["tie"].to_numpy(), rows["order"].to_numpy())))
         order = np.random.default_rng([seed, shard, bucket]).permutation(len(rows))
         slots = pa.array(np.arange(len(rows)) + rows["begin"][0].as_py())
-        return pa.table([rows["row"].take(order), rows["shard"], slots], ["row", "shard", "slot"])
+        return pa.table([rows["row"].take(order), rows["shard"], slots, rows["bucket"]], ["row", "shard", "slot", "bucket"])
 
-    schema = StructType([scattered.schema["row"], StructField("shard", IntegerType()), StructField("slot", LongType())])
+    schema = StructType([scattered.schema["row"], StructField("shard", IntegerType()), StructField("slot", LongType()), StructField("bucket", LongType())])
     placed = scattered.join(begins, ["shard", "bucket"]).select("*", F.xxhash64("row.doc_id").alias("order"), F.xxhash64("row.text").alias("tie"))
-    return placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema).select("row.*", "shard", "slot")
+    return placed.groupBy("shard", "bucket").applyInArrow(shuffle, schema)
+
+
+def shuffle_into_shards(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with a ``shard`` and a ``slot`` for each row, slots running from 0 without gaps.
+
+    ``settings`` are the number of ``shards``, the ``seed`` and
+    ``bucket_bytes``, the text that a task shuffles at once. Columns named
+    ``shard`` or ``slot`` are replaced. Rows that share a ``doc_id``, or have
+    none, share a shard.
+    """
+    return _shuffled(docs.drop("shard", "slot"), **settings).select("row.*", "shard", "slot")
 
 
 def write_shards(docs: DataFrame, path: str, **settings) -> None:
-    """Write one folder per shard below the new folder ``path``, rows in the order of their slots."""
-    placed = shuffle_into_shards(docs, **settings)
-    placed.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the shards below the new folder ``path``, each as a folder of parts.
+
+    A part is one bucket, a file that the task which shuffled it writes, so
+    no shard has to fit in a task. The shard's order is that of its parts'
+    numbers, then of the slots, in which each file's rows lie. Columns named
+    ``shard``, ``slot`` or ``part`` are replaced.
+    """
+    placed = _shuffled(docs.drop("shard", "slot", "part"), **settings).select("row.*", "shard", "slot", F.col("bucket").alias("part"))
+    placed.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
