@@ -4,6 +4,9 @@ All rows are invented for the tests.
 """
 
 import datetime as dt
+import glob
+
+import pyarrow.parquet as pq
 
 RECORD_SCHEMA = (
     "aid long, sid long, cid long, outcome string, activity_value double, activity_name string, "
@@ -47,3 +50,8 @@ def roster_df(spark, entries, id_type="cid", list_id=1):
 
 def as_map(df, key, value):
     return {tuple(r[k] for k in key) if isinstance(key, tuple) else r[key]: r[value] for r in df.collect()}
+
+
+def in_file_order(path):
+    """Rows of a Parquet folder as dicts, file after file."""
+    return [row for part in sorted(glob.glob(f"{path}/part-*")) for row in pq.ParquetFile(part).read().to_pylist()]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assay_matrix.plans import bulk, consensus, responses, runs
 from assay_matrix.session import checkpoint_root
 from assay_matrix.sources.files import read_outcomes
+from tests.fixtures import in_file_order
 
 
 @pytest.fixture()
@@ -49,14 +50,13 @@ def test_restricted_records_are_saved(spark, run):
 
 def test_dump_matrix_is_saved_in_order(spark, run):
     cells, saved = run(runs.bulk_matrix_cells)
-    text = "".join(open(part).read() for part in sorted(glob.glob(saved("bulk-matrix") + "/matrix/part-*")))
-    wide = [line.split(",") for line in text.splitlines()]
-    header, body = wide[0], wide[1:]
-    assert header[0] == "cid" and [int(a) for a in header[1:]] == sorted({r.aid for r in cells.collect()})
-    assert [int(r[0]) for r in body] == sorted({r.cid for r in cells.collect()})
-    values = {(int(r[0]), int(a)): float(v) for r in body for a, v in zip(header[1:], r[1:], strict=True)}
-    assert all(values[r.cid, r.aid] == r.value for r in cells.collect())
-    assert sum(v != 0 for v in values.values()) == cells.filter("value <> 0").count()
+    held = {(r.cid, r.aid): r.value for r in cells.collect()}
+    assert [r["aid"] for r in in_file_order(saved("bulk-matrix") + "/matrix_assays")] == sorted({aid for _, aid in held})
+    rows = in_file_order(saved("bulk-matrix") + "/matrix")
+    assert [r["cid"] for r in rows] == sorted({cid for cid, _ in held})
+    assert all(r["aids"] == sorted(r["aids"]) for r in rows)
+    values = [(r["cid"], aid, v) for r in rows for aid, v in zip(r["aids"], r["values"], strict=True)]
+    assert len(values) == len(held) and {(cid, aid): v for cid, aid, v in values} == held
 
 
 def test_skipped_entries_are_saved(spark, run, data_dir):
