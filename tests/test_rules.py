@@ -115,6 +115,17 @@ def test_dump_wide_alignment_counts_unlisted(spark):
     }
 
 
+def test_dense_rows_are_made_after_the_last_shuffle(spark):
+    entries = spark.range(50).selectExpr("1L list_id", "id pos", "id cid")
+    kept = spark.range(400).selectExpr("1L list_id", "id aid")
+    cells = spark.range(50).selectExpr("1L list_id", "id cid", "id * 9 aid", "1D value")
+    for group, key in ((), ("cid",)), (("list_id",), ("list_id", "cid")):
+        rows = matrix.dense_rows(entries, kept, cells, cell_key=key, group=group)
+        assert rows.count() == 50 * 400 and {(r.cid, r.aid) for r in rows.filter("value = 1").collect()} == {(n, 9 * n) for n in range(50) if 9 * n < 400}
+        plan = rows._jdf.queryExecution().optimizedPlan().toString()
+        assert "Join" not in plan[: plan.index("Generate explode")]
+
+
 def test_pivot_and_transpose_round_trip(spark):
     cells = replicates.merge_replicates(replicates.with_codes(records_df(spark)), "max")
     cells = cells.withColumn("identifier", F.col("cid").cast("string"))
