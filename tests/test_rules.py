@@ -135,3 +135,13 @@ def test_pivot_and_transpose_round_trip(spark):
     back = matrix.transpose_matrix(aligned)
     again = matrix.pivot_matrix(back, ["identifier"], list(AIDS))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, wide.select(again.columns).collect()))
+
+
+def test_label_counts_use_more_tasks_for_more_records(spark):
+    rows = [(c, a, label) for c in range(20) for a in range(5) for label in ("Active", None, "Active", "active")[: 1 + c % 4]]
+    records = spark.createDataFrame(rows, "cid long, aid long, outcome string")
+    few, many = (replicates.label_counts(records, rows_per_task=n) for n in (len(rows), 10))
+    assert many.rdd.getNumPartitions() == len(rows) // 10 > few.rdd.getNumPartitions()
+    expected = {(c, a): (1 + c % 4, (1, 2, 2, 3)[c % 4]) for c in range(20) for a in range(5)}
+    for counted in (few, many):
+        assert {(r.cid, r.aid): (r.n_records, r.n_labels) for r in counted.collect()} == expected
