@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from assay_matrix.functions.codes import inclusive_code, strict_code
 from assay_matrix.operators import counts, matrix, replicates
-from assay_matrix.plans import bulk
+from assay_matrix.plans import bulk, quality
 from tests.fixtures import as_map, records_df, roster_df
 
 AIDS = (100, 200, 300, 400)
@@ -145,3 +145,12 @@ def test_label_counts_use_more_tasks_for_more_records(spark):
     expected = {(c, a): (1 + c % 4, (1, 2, 2, 3)[c % 4]) for c in range(20) for a in range(5)}
     for counted in (few, many):
         assert {(r.cid, r.aid): (r.n_records, r.n_labels) for r in counted.collect()} == expected
+
+
+def test_conflict_rates_shuffle_the_records_once(spark, tmp_dir):
+    rows = [(1, 7, "Active"), (1, 7, None), (2, 7, "Active"), (2, 7, "Active"), (3, 7, "Probe"), (None, 7, "Probe"), (3, 8, None)]
+    spark.createDataFrame(rows, "cid long, aid long, outcome string").write.parquet(f"{tmp_dir}/assay_results.parquet")
+    rates = quality.assay_conflict_rates(spark, tmp_dir)
+    assert sorted(map(tuple, rates.collect())) == [(7, 3, 2, 1), (8, 1, 0, 0)]
+    plan = rates._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert plan.count("Exchange hashpartitioning(cid") == 1
