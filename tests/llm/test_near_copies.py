@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from assay_matrix.llm.components import connected_components
+from assay_matrix.llm.components import SHARE, connected_components
 from assay_matrix.llm.near_copies import dart_signatures, drop_near_copies, near_copy_classes, word_runs
 
 from .samples import empty_docs, made_up_text, odd_docs
@@ -108,8 +108,10 @@ def test_odd_rows(spark):
 
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(1, 40)] + [(50, 51), (51, 50), (7, 7), (60, 50)]
-    found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {i: 1 for i in range(2, 41)} | {51: 50, 60: 50}
+    edges = spark.createDataFrame(edges, "a long, b long")
+    for share in (SHARE, 5):
+        found = {r.node: r.root for r in connected_components(edges, share).collect()}
+        assert found == {i: 1 for i in range(2, 41)} | {51: 50, 60: 50}
 
 
 def test_components_of_stars_and_random_links(spark, monkeypatch):
@@ -122,5 +124,15 @@ def test_components_of_stars_and_random_links(spark, monkeypatch):
         a, b = root[a], root[b]
         if a != b:
             root = {k: min(a, b) if r in (a, b) else r for k, r in root.items()}
-    found = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert found == {k: r for k, r in root.items() if k != r}
+    edges = spark.createDataFrame(edges, "a long, b long")
+    for share in (SHARE, 100):
+        found = {r.node: r.root for r in connected_components(edges, share).collect()}
+        assert found == {k: r for k, r in root.items() if k != r}
+
+
+def test_components_of_a_small_graph_take_few_jobs(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)], "a long, b long")
+    spark.sparkContext.setJobGroup("small-graph", "components of a small graph")
+    connected_components(edges).collect()
+    spark.sparkContext.setJobGroup("other", "")
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("small-graph")) < 12
